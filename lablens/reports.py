@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lablens.plans import audits, cohort, composition, qc, sequences, trends
+from lablens.plans import audits, cohort, composition, graphs, qc, sequences, trends
 from lablens.plans.cohort import DEFAULT_MW_TARGET, DEFAULT_RECENT_DAYS
 from lablens.sources import id_lists
 from lablens.sources.lab_tables import load, load_audit, tables_from
@@ -182,6 +182,20 @@ def cdr3_shared_sequences(spark: SparkSession, location: str) -> DataFrame:
     return sequences.shared_cdr3(load(spark, location, "variable_chain"))
 
 
+def cdr3_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    return sequences.cdr3_near_duplicates(load(spark, location, "variable_chain"))
+
+
+def binder_families(spark: SparkSession, location: str) -> DataFrame:
+    """Iterative: rounds are checkpointed under the shared checkpoint folder."""
+    return graphs.binder_families(load(spark, location, "entity"))
+
+
+def lot_lineage_root(spark: SparkSession, location: str) -> DataFrame:
+    """Iterative: rounds are checkpointed under the shared checkpoint folder."""
+    return graphs.lot_lineage_root(load(spark, location, "final_product"))
+
+
 # --- sources -----------------------------------------------------------------
 
 def parse_id_lists(spark: SparkSession, location: str) -> DataFrame:

@@ -46,6 +46,9 @@ CASES = [
     ("entity_registry_number", r.entity_registry_number, S.ENTITY_REGISTRY_NUMBER_SQL, None),
     ("common_light_chain_usage", r.common_light_chain_usage, S.COMMON_LIGHT_CHAIN_USAGE_SQL, None),
     ("cdr3_shared_sequences", r.cdr3_shared_sequences, S.CDR3_SHARED_SEQUENCES_SQL, None),
+    ("cdr3_near_duplicates", r.cdr3_near_duplicates, S.CDR3_NEAR_DUPLICATES_SQL, None),
+    ("binder_families", r.binder_families, S.BINDER_FAMILIES_SQL, None),
+    ("lot_lineage_root", r.lot_lineage_root, S.LOT_LINEAGE_ROOT_SQL, None),
     ("parse_id_lists", r.parse_id_lists, C.PARSE_ID_LISTS_SQL, None),
     ("process_components", r.process_components, C.PROCESS_COMPONENTS_SQL, None),
     ("fc1_slot", r.fc1_slot, C.FC1_SLOT_SQL, None),
