@@ -257,9 +257,14 @@ def composition_report(tables: Tables, mw_target: float = DEFAULT_MW_TARGET, sor
     combination's Fc1 or Fc3 binder. That is decided without forming Fc1 x
     Fc3 pairs: the distinct present binders among B, A and T may number at
     most two; one must lie in Fc1 or Fc3, and two must split as one in Fc1
-    and the other in Fc3. Fc membership is attached to each candidate by an
-    equi-join on (name, binder) before the arms are combined, and binders
-    outside both Fc sets are dropped from B, A and T first.
+    and the other in Fc3.
+
+    The slot rows are reduced to distinct (name, slot, binder) once and
+    grouped by process name in a single aggregation that gathers the Fc sets
+    and each arm's candidates (bounded by the binders one name's DNA can
+    reach). Candidates outside both Fc sets are dropped from B, A and T, and
+    the combinations are formed inside the row, so the arms are never
+    self-joined and the component plan is evaluated once.
     """
     procs = process_cohort(tables["source_process"], mw_target)
     comps = components(tables, mw_target, procs)
@@ -267,32 +272,44 @@ def composition_report(tables: Tables, mw_target: float = DEFAULT_MW_TARGET, sor
 
     found = all_slot_rows(comps, tables).select(
         "process", "slot", F.col("entity_registry_id").alias("e")).distinct()
-    every_slot = names.select("process", F.explode(F.array(*[F.lit(s) for s in SLOTS])).alias("slot"))
-    cand = every_slot.join(found, ["process", "slot"], "left")
-
-    fc = found.where(F.col("slot").isin("fc1", "fc3") & F.col("e").isNotNull()).groupBy("process", "e").agg(
-        F.max(F.col("slot") == F.lit("fc1")).alias("in1"), F.max(F.col("slot") == F.lit("fc3")).alias("in3"))
-    arms = cand.where(F.col("slot").isin(*FAB_ARMS)).join(fc, ["process", "e"], "left").where(
-        (F.col("slot") == F.lit("m")) | F.col("e").isNull() | F.col("in1") | F.col("in3"))
-
-    def arm(s: str) -> DataFrame:
-        return arms.where(F.col("slot") == F.lit(s)).select(
-            "process", F.col("e").alias(s), F.col("in1").alias(f"{s}_in1"), F.col("in3").alias(f"{s}_in3"))
-
-    combos = arm("m").join(arm("b"), "process").join(arm("a"), "process").join(arm("t"), "process")
+    gathered = found.groupBy("process").agg(
+        F.collect_set(F.when(F.col("slot") == F.lit("fc1"), F.col("e"))).alias("_fc1"),
+        F.collect_set(F.when(F.col("slot") == F.lit("fc3"), F.col("e"))).alias("_fc3"),
+        *[F.collect_list(F.when(F.col("slot") == F.lit(s), F.struct(F.col("e").alias("e")))).alias(f"_{s}")
+          for s in FAB_ARMS],
+    )
+    per_name = names.join(gathered, "process", "left")
+    fc1 = F.coalesce(F.col("_fc1"), F.array().cast("array<string>"))
+    fc3 = F.coalesce(F.col("_fc3"), F.array().cast("array<string>"))
+    none = F.array(F.struct(F.lit(None).cast("string").alias("e")))
+
+    def candidates(s: str) -> F.Column:
+        arr = F.coalesce(F.col(f"_{s}"), F.array().cast("array<struct<e:string>>"))
+        arr = F.when(F.size(arr) == 0, none).otherwise(arr)
+        if s != "m":
+            arr = F.filter(arr, lambda x: x["e"].isNull() | F.array_contains(fc1, x["e"])
+                           | F.array_contains(fc3, x["e"]))
+        return F.transform(arr, lambda x: F.struct(
+            x["e"].alias("e"),
+            F.coalesce(F.array_contains(fc1, x["e"]), F.lit(False)).alias("i1"),
+            F.coalesce(F.array_contains(fc3, x["e"]), F.lit(False)).alias("i3")))
+
+    combos = F.flatten(F.transform(candidates("m"), lambda m: F.flatten(F.transform(
+        candidates("b"), lambda b: F.flatten(F.transform(
+            candidates("a"), lambda a: F.transform(
+                candidates("t"), lambda t: F.struct(m.alias("m"), b.alias("b"), a.alias("a"), t.alias("t")))))))))
+    rows = per_name.select("process", F.explode(combos).alias("c"))
     present = F.array_distinct(F.filter(
-        F.array(*[F.struct(F.col(s).alias("e"), F.col(f"{s}_in1").alias("i1"), F.col(f"{s}_in3").alias("i3"))
-                  for s in ("b", "a", "t")]),
-        lambda x: x["e"].isNotNull()))
+        F.array(F.col("c.b"), F.col("c.a"), F.col("c.t")), lambda x: x["e"].isNotNull()))
     x, y = F.get(present, 0), F.get(present, 1)
     consistent = (F.size(present) <= 1) | (
         (F.size(present) == 2) & ((x["i1"] & y["i3"]) | (y["i1"] & x["i3"])))
-    combos = combos.where(consistent).select("process", *FAB_ARMS)
+    combos_df = rows.where(consistent).select("process", *[F.col(f"c.{s}.e").alias(s) for s in FAB_ARMS])
 
     base = process_cohort_report(tables["source_process"], mw_target)
     # Every name keeps at least one combination unless all of them failed, in
     # which case its processes have no row: an inner join.
-    out = base.join(combos, "process", "inner").select(
+    out = base.join(combos_df, "process", "inner").select(
         "id", "process", "spentity", "format", "process_registered_at",
         *[F.col(s).alias(f"{s}_entity_id") for s in FAB_ARMS],
         *[registry_number(s).alias(f"{s}_entity_number") for s in FAB_ARMS],
