@@ -301,3 +301,47 @@ def approx_distinct_samples(spark: SparkSession, location: str) -> DataFrame:
 
 def heavy_hitter_samples(spark: SparkSession, location: str) -> DataFrame:
     return trends.heavy_hitter_samples(load(spark, location, "hplc_peak"))
+
+
+# --- streams -------------------------------------------------------------------
+# Each stream job keeps its table and checkpoint under ``folder`` (by default
+# a fresh folder under the shared checkpoint folder). Running it again with
+# the same folder after more files have landed resumes where it stopped.
+
+def _stream_paths(spark: SparkSession, name: str, folder: str | None):
+    from lablens.session import scratch_path
+    from lablens.streaming.jobs import StreamPaths
+
+    return StreamPaths.under(folder or scratch_path(spark, name))
+
+
+def hplc_peak_stream_ingest(spark: SparkSession, location: str, folder: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    from lablens.streaming.jobs import run_hplc_peak_ingest
+
+    paths = _stream_paths(spark, "hplc_peak_stream_ingest", folder)
+    return run_hplc_peak_ingest(spark, location, paths, max_files_per_trigger)
+
+
+def sec_main_peak_stream(spark: SparkSession, location: str, folder: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    from lablens.streaming.jobs import run_sec_main_peak
+
+    paths = _stream_paths(spark, "sec_main_peak_stream", folder)
+    return run_sec_main_peak(spark, location, paths, max_files_per_trigger)
+
+
+def latest_results_stream(spark: SparkSession, location: str, folder: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    from lablens.streaming.jobs import run_latest_results
+
+    paths = _stream_paths(spark, "latest_results_stream", folder)
+    return run_latest_results(spark, location, paths, max_files_per_trigger)
+
+
+def hourly_injection_counts_stream(spark: SparkSession, location: str, folder: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    from lablens.streaming.jobs import run_hourly_injection_counts
+
+    paths = _stream_paths(spark, "hourly_injection_counts_stream", folder)
+    return run_hourly_injection_counts(spark, location, paths, max_files_per_trigger)
