@@ -345,3 +345,33 @@ def hourly_injection_counts_stream(spark: SparkSession, location: str, folder: s
 
     paths = _stream_paths(spark, "hourly_injection_counts_stream", folder)
     return run_hourly_injection_counts(spark, location, paths, max_files_per_trigger)
+
+
+# --- stored reports kept current ------------------------------------------------
+
+def qc_dashboard_upsert(spark: SparkSession, location: str, store: str | None = None,
+                        mw_target: float = DEFAULT_MW_TARGET) -> DataFrame:
+    """Merge the current QC dashboard into the stored one by source_batch_id.
+
+    Batches that left the cohort (or whose newest lot was archived) lose
+    their row; batches whose row is unchanged keep the stored row. Returns
+    the stored table after the merge.
+    """
+    from lablens.session import scratch_path
+    from lablens.sources.stored_tables import SnapshotTable
+
+    fresh = qc.qc_dashboard(tables_from(spark, location), mw_target, sort=False)
+    table = SnapshotTable(spark, store or scratch_path(spark, "qc_dashboard_store"), fresh.schema,
+                          ["source_batch_id"])
+    return table.merge(fresh)
+
+
+def cdr_report_upsert(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    """Merge the current CDR report (all active entities) into the stored one by entity id."""
+    from lablens.session import scratch_path
+    from lablens.sources.stored_tables import SnapshotTable
+
+    fresh = sequences.cdr_report(load(spark, location, "entity"), load(spark, location, "variable_chain"),
+                                 None, sort=False)
+    table = SnapshotTable(spark, store or scratch_path(spark, "cdr_report_store"), fresh.schema, ["entity_id"])
+    return table.merge(fresh)
