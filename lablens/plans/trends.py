@@ -111,3 +111,96 @@ def heavy_hitter_samples(hplc_peak: DataFrame, share: float = HEAVY_HITTER_SHARE
     counts = hplc_peak.groupBy("sample").agg(F.count(F.lit(1)).alias("rows"))
     return counts.where(F.col("rows") >= F.lit(share) * total).select(
         "sample", "rows", (F.col("rows") / total).alias("share"))
+
+
+# Features of an injection's peak profile compared with its assay's usual profile.
+PROFILE_FEATURES = ("peaks", "main_percent_area", "main_rt", "total_percent_area")
+# Modified z-score above which an injection is flagged (Iglewicz and Hoaglin).
+ANOMALY_CUTOFF = 3.5
+# Smallest spread assumed for a feature, as a share of its median: a feature
+# that is nearly constant (total area close to 100 %) is not flagged for a
+# difference at the resolution of the measurement.
+MIN_RELATIVE_SCALE = 0.01
+
+
+# Peaks of one (sample, assay, experiment) acquired further apart than this
+# belong to different injections.
+INJECTION_GAP = "INTERVAL 60 SECONDS"
+
+
+def injections(hplc_peak: DataFrame, gap: str = INJECTION_GAP) -> DataFrame:
+    """Peak rows of the four assays tagged with the start time of their injection.
+
+    An injection is a run of peaks of one (sample, assay, experiment) whose
+    acquisition times follow each other within ``gap``. The window is
+    partitioned by (sample, assay, experiment): one experiment's peaks of
+    one sample, so even the reference standard injected with every sequence
+    splits into many small partitions.
+    """
+    rows = hplc_peak.where(F.col("assay_type").isin(list(HPLC_ASSAYS)))
+    run = Window.partitionBy("sample", "assay_type", "entry_id").orderBy("acquired_at")
+    prev = F.lag("acquired_at").over(run)
+    starts = rows.withColumn("_start", (prev.isNull() | ((F.col("acquired_at") - prev) > F.expr(gap))).cast("int"))
+    upto = run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = starts.withColumn("_inj", F.sum("_start").over(upto))
+    injection = Window.partitionBy("sample", "assay_type", "entry_id", "_inj")
+    return numbered.withColumn("injected_at", F.min("acquired_at").over(injection)).drop("_start", "_inj")
+
+
+def injection_profiles(hplc_peak: DataFrame) -> DataFrame:
+    """One row per injection with the features of its peak profile.
+
+    The distinct peaks of an injection are gathered first, so a re-exported
+    duplicate peak does not count twice; an injection holds a handful of
+    peaks, so the gathered set stays small.
+    """
+    keys = ["sample", "assay_type", "entry_id", "injected_at"]
+    peak = F.struct("peak_number", "percent_area", "retention_time")
+    grouped = injections(hplc_peak).groupBy(*keys).agg(F.collect_set(peak).alias("_p"))
+    main = F.array_max(F.transform("_p", lambda p: F.struct(p["percent_area"].alias("a"),
+                                                               p["retention_time"].alias("rt"))))
+    total = F.aggregate("_p", F.lit(0.0), lambda acc, p: acc + F.coalesce(p["percent_area"], F.lit(0.0)))
+    return grouped.select(
+        *keys,
+        F.size("_p").alias("peaks"),
+        main["a"].alias("main_percent_area"),
+        main["rt"].alias("main_rt"),
+        total.alias("total_percent_area"),
+    )
+
+
+def peak_profile_anomalies(hplc_peak: DataFrame, cutoff: float = ANOMALY_CUTOFF) -> DataFrame:
+    """Injections whose profile departs from the usual profile of their assay.
+
+    For each feature the assay's median and median absolute deviation (MAD)
+    are taken over all its injections (approximate quantiles, mergeable);
+    an injection's modified z-score is 0.6745 * |x - median| / MAD, or
+    |x - median| / (1.2533 * mean absolute deviation) where the MAD is 0,
+    with the spread never taken below ``MIN_RELATIVE_SCALE`` of the median.
+    The score is the largest of the features' scores; ``feature`` names it.
+    Every injection is returned with ``anomalous`` set when the score
+    exceeds ``cutoff``. The per-assay table has one row per assay type and
+    is joined by broadcast.
+    """
+    prof = injection_profiles(hplc_peak)
+    med = prof.groupBy("assay_type").agg(*[
+        F.percentile_approx(F.col(f).cast("double"), 0.5, 10000).alias(f"_med_{f}") for f in PROFILE_FEATURES])
+    dev = prof.join(F.broadcast(med), "assay_type")
+    spread = dev.groupBy("assay_type").agg(
+        *[F.percentile_approx(F.abs(F.col(f) - F.col(f"_med_{f}")), 0.5, 10000).alias(f"_mad_{f}")
+          for f in PROFILE_FEATURES],
+        *[F.avg(F.abs(F.col(f) - F.col(f"_med_{f}"))).alias(f"_mean_{f}") for f in PROFILE_FEATURES])
+    usual = med.join(spread, "assay_type")
+    scored = prof.join(F.broadcast(usual), "assay_type")
+    scores = []
+    for f in PROFILE_FEATURES:
+        gap = F.abs(F.col(f) - F.col(f"_med_{f}"))
+        mad, mean_ad = F.col(f"_mad_{f}"), F.col(f"_mean_{f}")
+        scale = F.when(mad > 0, mad / F.lit(0.6745)).otherwise(F.lit(1.2533) * mean_ad)
+        scale = F.greatest(scale, F.lit(MIN_RELATIVE_SCALE) * F.abs(F.col(f"_med_{f}")))
+        z = F.when(scale > 0, gap / scale).otherwise(F.lit(0.0))
+        scores.append(F.struct(F.coalesce(z, F.lit(0.0)).alias("z"), F.lit(f).alias("feature")))
+    worst = F.greatest(*scores)
+    out = scored.select("sample", "assay_type", "entry_id", "injected_at", *PROFILE_FEATURES,
+                        worst["z"].alias("score"), worst["feature"].alias("feature"))
+    return out.withColumn("anomalous", F.col("score") > F.lit(cutoff))

@@ -375,3 +375,20 @@ def cdr_report_upsert(spark: SparkSession, location: str, store: str | None = No
                                  None, sort=False)
     table = SnapshotTable(spark, store or scratch_path(spark, "cdr_report_store"), fresh.schema, ["entity_id"])
     return table.merge(fresh)
+
+
+def peak_profile_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    return trends.peak_profile_anomalies(load(spark, location, "hplc_peak"))
+
+
+def cdr_sequence_clustering(spark: SparkSession, location: str) -> DataFrame:
+    """Iterative: rounds are checkpointed under the shared checkpoint folder."""
+    return sequences.cdr3_families(load(spark, location, "entity"), load(spark, location, "variable_chain"))
+
+
+def lot_qc_outcome_model(spark: SparkSession, location: str, threshold: float | None = None) -> DataFrame:
+    """Held-out and training predictions of the lot SEC outcome model."""
+    from lablens.plans import models
+
+    return models.lot_qc_outcome_predictions(
+        tables_from(spark, location), threshold if threshold is not None else models.DEFAULT_PURITY_THRESHOLD)
