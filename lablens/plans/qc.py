@@ -26,6 +26,7 @@ from lablens.functions.predicates import is_false
 from lablens.operators.joins import full_pairing, restrict, union_all
 from lablens.operators.pick import best_rows, newest_row, top_row, widen
 from lablens.plans.cohort import DEFAULT_MW_TARGET, batch_cohort
+from lablens.session import reuse
 
 Tables = Mapping[str, DataFrame]
 
@@ -72,12 +73,14 @@ def resolved_lots(tables: Tables, mw_target: float = DEFAULT_MW_TARGET) -> DataF
     curated = curated_lots(tables["final_product"])
     fmt = curated.select(F.col("id").alias("final_product_id"), F.col("format").alias("lot_format"))
     parents = curated.select(F.col("id").alias("parent_product_id"), F.col("id").alias("parent_link"))
-    return (
+    resolved = (
         lots.select("source_batch_id", "final_product_id", F.col("parent_product_id").alias("parent_link"))
         .join(fmt, "final_product_id", "left")
         .join(parents, "parent_link", "left")
         .select("source_batch_id", "final_product_id", "parent_link", "parent_product_id", "lot_format")
     )
+    # One row per cohort batch, read by every panel: computed once.
+    return reuse(resolved, "cohort_lots")
 
 
 def sample_set(lots: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Checkpoint files of intermediates are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (one entry per sample, lot or hour) lives in RocksDB
     # rather than on the JVM heap, so it can grow past executor memory.
     "spark.sql.streaming.stateStore.providerClass":
@@ -94,3 +96,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def reuse(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Materialise an intermediate that a plan reads many times.
+
+    The cohort's lots, for instance, feed every panel's restriction and
+    every join of the dashboard; left lazy, each use would rescan and
+    reshuffle the batch and lot tables. When the session names a shared
+    checkpoint folder the rows are written there once as parquet (surviving
+    executor loss) and read back: the read carries file sizes, so the
+    optimizer knows the table is small and broadcasts it where it is
+    joined. Without a shared folder the plan is left as is, which gives the
+    same result.
+    """
+    spark = df.sparkSession
+    if not has_checkpoint_dir(spark):
+        return df
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
