@@ -24,6 +24,7 @@ from lablens.functions.expressions import registry_number
 from lablens.functions.predicates import HEAVY_LIGHT_CUT, is_false
 from lablens.operators.joins import members, members_left
 from lablens.plans.cohort import DEFAULT_MW_TARGET, process_cohort, process_cohort_report
+from lablens.session import reuse
 from lablens.sources.id_lists import parse_ids
 
 Tables = Mapping[str, DataFrame]
@@ -93,9 +94,12 @@ def components(tables: Tables, mw_target: float = DEFAULT_MW_TARGET, processes:
     part_registry_id, part_name, part_type, amino_acids, chain_id.
     """
     procs = processes if processes is not None else process_cohort(tables["source_process"], mw_target)
-    procs = procs.select(
+    # The parsed cohort processes and the DNA they reach each feed several
+    # joins below; both are materialised once (see ``lablens.session.reuse``).
+    procs = reuse(procs.select(
         F.col("id").alias("process_id"), F.col("name").alias("process"),
-        parse_ids(F.col("entity")).alias("allow_ids"), parse_ids(F.col("expression_dnas")).alias("dna_ids"))
+        parse_ids(F.col("entity")).alias("allow_ids"), parse_ids(F.col("expression_dnas")).alias("dna_ids")),
+        "cohort_processes")
     dna = tables["expression_dna"].select(
         F.col("id").alias("dna_id"),
         F.col("expressed_protein_mw_computed").alias("dna_mw"),
@@ -111,7 +115,7 @@ def components(tables: Tables, mw_target: float = DEFAULT_MW_TARGET, processes:
 
     proc_dna = members_left(procs, "process_id", "dna_ids", dna, "dna_id")
     # Only DNA reached by a cohort process is walked further.
-    dna = dna.join(proc_dna.select("dna_id"), "dna_id", "left_semi")
+    dna = reuse(dna.join(proc_dna.select("dna_id"), "dna_id", "left_semi"), "reached_dna")
     dna_part = members_left(dna, "dna_id", "part_ids", parts, "part_id")
     dna_chain = members_left(dna, "dna_id", "chain_ids", chains, "chain_id")
 
