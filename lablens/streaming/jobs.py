@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 from lablens.plans.qc import main_peak
 from lablens.session import path_exists
 from lablens.sources.schemas import SCHEMAS
-from lablens.streaming.sinks import BatchLog, DistinctAppend, latest_rows
+from lablens.streaming.sinks import DistinctAppend, KeyedLog
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ SEC_MAIN_PEAK_SCHEMA = StructType([
 
 
 def run_sec_main_peak(spark: SparkSession, source: str, paths: StreamPaths,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, compact_every: int = 50) -> DataFrame:
     """Each sample's SEC main peak, kept current as peaks arrive.
 
     The streaming query is the batch definition (``main_peak``) applied to
@@ -110,20 +110,22 @@ def run_sec_main_peak(spark: SparkSession, source: str, paths: StreamPaths,
     struct per sample. Duplicates cannot change a maximum; late peaks can.
     """
     peaks = export_stream(spark, source, "hplc_peak", max_files_per_trigger)
-    _run(main_peak(peaks, "SEC"), BatchLog(paths.output), paths, "update", "sec_main_peak")
-    return latest_rows(spark, paths.output, SEC_MAIN_PEAK_SCHEMA, ["sample"])
+    sink = KeyedLog(paths.output, SEC_MAIN_PEAK_SCHEMA, ["sample"], compact_every)
+    _run(main_peak(peaks, "SEC"), sink, paths, "update", "sec_main_peak")
+    return sink.table(spark)
 
 
 def run_latest_results(spark: SparkSession, source: str, paths: StreamPaths,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, compact_every: int = 50) -> DataFrame:
     """The newest product result row per lot, kept current as results arrive.
 
     A late row with an earlier ``created_at`` loses the grouped maximum and
     never replaces a newer row; the whole winning row is kept together.
     """
     results = export_stream(spark, source, "product_results", max_files_per_trigger)
-    _run(_newest_result(results), BatchLog(paths.output), paths, "update", "latest_results")
-    return latest_rows(spark, paths.output, SCHEMAS["product_results"], ["final_product_id"])
+    sink = KeyedLog(paths.output, SCHEMAS["product_results"], ["final_product_id"], compact_every)
+    _run(_newest_result(results), sink, paths, "update", "latest_results")
+    return sink.table(spark)
 
 
 def _newest_result(results: DataFrame) -> DataFrame:
@@ -143,10 +145,11 @@ HOURLY_SCHEMA = StructType([
 
 
 def run_hourly_injection_counts(spark: SparkSession, source: str, paths: StreamPaths,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None, compact_every: int = 50) -> DataFrame:
     """Peak rows per (hour of acquisition, assay type as stored), late rows included."""
     peaks = export_stream(spark, source, "hplc_peak", max_files_per_trigger)
     hour = F.date_trunc("hour", F.col("acquired_at")).cast(TimestampNTZType())
     counts = peaks.groupBy(hour.alias("hour"), F.col("assay_type")).agg(F.count(F.lit(1)).alias("rows"))
-    _run(counts, BatchLog(paths.output), paths, "update", "hourly_injection_counts")
-    return latest_rows(spark, paths.output, HOURLY_SCHEMA, ["hour", "assay_type"])
+    sink = KeyedLog(paths.output, HOURLY_SCHEMA, ["hour", "assay_type"], compact_every)
+    _run(counts, sink, paths, "update", "hourly_injection_counts")
+    return sink.table(spark)

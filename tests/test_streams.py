@@ -90,3 +90,15 @@ def test_ingest_batch_replay_writes_nothing_twice(spark, sf001, scratch):
     sink(part_b.unionByName(part_a.limit(50)), 1)
     sink(part_b.unionByName(part_a.limit(50)), 1)  # the same batch replayed after a failure
     assert _multiset(sink.table(spark)) == _multiset(peaks.distinct())
+
+
+def test_keyed_table_compaction_keeps_the_newest_rows(spark, sf001, scratch):
+    from lablens.streaming.jobs import run_sec_main_peak
+
+    landing, later = _staged(f"{sf001}/hplc_peak.parquet", scratch, pieces=8)
+    paths = StreamPaths.under(f"{scratch}/job")
+    run_sec_main_peak(spark, landing, paths, max_files_per_trigger=1, compact_every=2)
+    _release(later, landing)
+    final = run_sec_main_peak(spark, landing, paths, max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(f"{paths.output}/compacted/_commits/upto=7")
+    assert _multiset(final) == _multiset(reports.sec_main_peak(spark, sf001))
