@@ -39,8 +39,14 @@ def _known(ids: DataFrame) -> DataFrame:
 
 
 def _tally(refs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """Left-join references to the target ids and count the unmatched ones."""
-    return refs.join(_known(target_ids), "_ref", "left").withColumn(
+    """One row per referenced id with its number of references and whether it dangles.
+
+    References are counted per id before the join (partial aggregation on
+    the map side), so a result table's rows, hot sample included, shrink to
+    one row per id before they meet the target ids.
+    """
+    per_ref = refs.groupBy("_ref").agg(F.count(F.lit(1)).alias("_n"))
+    return per_ref.join(_known(target_ids), "_ref", "left").withColumn(
         "_dangling", F.col("_known").isNull())
 
 
@@ -52,9 +58,9 @@ def orphan_results(tables: Tables) -> DataFrame:
         refs = tables[name].select(F.col(col).alias("_ref"))
         tallied = _tally(refs, lots)
         parts.append(tallied.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.col("_dangling"), 1)).alias("orphan_rows"),
-            F.count_distinct(F.when(F.col("_dangling"), F.col("_ref"))).alias("orphan_lots"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+            F.count(F.when(F.col("_dangling") & F.col("_ref").isNotNull(), 1)).alias("orphan_lots"),
         ).select(F.lit(name).alias("table_name"), "rows", "orphan_rows", "orphan_lots"))
     return union_all(parts)
 
@@ -75,7 +81,7 @@ def dangling_links(tables: Tables) -> DataFrame:
         refs = refs.where(F.col("_ref").isNotNull())
         tallied = _tally(refs, tables[target].select("id"))
         parts.append(tallied.agg(
-            F.count(F.lit(1)).alias("references"),
-            F.count(F.when(F.col("_dangling"), 1)).alias("dangling"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("references"),
+            F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("_n"))), F.lit(0)).cast("bigint").alias("dangling"),
         ).select(F.lit(f"{table}.{col}").alias("link"), "references", "dangling"))
     return union_all(parts)
