@@ -63,6 +63,12 @@ QC_DASHBOARD_LABELS = {
     "polydna_pct_pos": "PolyDNA %Pos",
     "polydna_od": "PolyDNA OD",
     "polydna_cv": "PolyDNA CV",
+    "acsins_avg_nm": "AC-SINS Average nm",
+    "acsins_shift_pbs": "AC-SINS nm ShiftPBSc",
+    "acsins_pct_pos": "AC-SINS %PosControl",
+    "pacsins_avg_nm": "pAC-SINS Average nm",
+    "pacsins_shift_pbs": "pAC-SINS nm ShiftPBSc",
+    "pacsins_pct_pos": "pAC-SINS %PosControl",
     "psec_purity": "pSEC %Purity",
     "psec_rt_min": "pSEC RT (min)",
     "psec_height": "pSEC Height",

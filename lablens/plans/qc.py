@@ -179,6 +179,29 @@ def polyreactivity_panel(polyreactivity: DataFrame) -> DataFrame:
     )
 
 
+def ac_sins_panel(ac_sins: DataFrame) -> DataFrame:
+    """One whole AC-SINS row per lot: peak wavelength, shift and percent of control."""
+    one = one_row_per_sample(ac_sins, "final_product_id")
+    return one.select(
+        "final_product_id",
+        F.col("average_max_nm_od").alias("acsins_avg_nm"),
+        F.col("wavelength_shift_relative_to_pbs_control").alias("acsins_shift_pbs"),
+        F.col("positive_control").alias("acsins_pct_pos"),
+    )
+
+
+AC_SINS_COLUMNS = ["acsins_avg_nm", "acsins_shift_pbs", "acsins_pct_pos",
+                   "pacsins_avg_nm", "pacsins_shift_pbs", "pacsins_pct_pos"]
+
+
+def _with_ac_sins(report: DataFrame, tables: Tables, lots: DataFrame) -> DataFrame:
+    """Own and parent AC-SINS panels joined onto the report by lot and parent id."""
+    panel = ac_sins_panel(restrict(tables["ac_sins"], "final_product_id", sample_set(lots), "sample"))
+    parent = panel.select(F.col("final_product_id").alias("parent_product_id"),
+                          *[F.col(c).alias(f"p{c}") for c in AC_SINS_COLUMNS[:3]])
+    return report.join(panel, "final_product_id", "left").join(parent, "parent_product_id", "left")
+
+
 # ---------------------------------------------------------------------------
 # CE and HPLC main peaks
 # ---------------------------------------------------------------------------
@@ -344,12 +367,14 @@ EXTRA_PARENT_COLUMNS = [
 
 
 def qc_dashboard(tables: Tables, mw_target: float = DEFAULT_MW_TARGET,
-                 all_parent_panels: bool = False, sort: bool = True) -> DataFrame:
+                 all_parent_panels: bool = False, sort: bool = True, ac_sins: bool = False) -> DataFrame:
     """One QC row per cohort batch whose newest lot is curated.
 
     Joins are all on the lot id (own panels) or the parent id (parent
     panels); each panel was already reduced to one row per sample, so no
-    join multiplies rows.
+    join multiplies rows. With ``ac_sins`` the optional AC-SINS export is
+    read too and its own and parent panels follow the polyreactivity
+    columns.
     """
     lots = resolved_lots(tables, mw_target)
     frames = _assay_frames(tables, sample_set(lots))
@@ -384,6 +409,10 @@ def qc_dashboard(tables: Tables, mw_target: float = DEFAULT_MW_TARGET,
         .withColumnRenamed("psec_experiment_id", "sec_experiment_id")
     )
     cols = DASHBOARD_COLUMNS + (EXTRA_PARENT_COLUMNS if all_parent_panels else [])
+    if ac_sins:
+        report = _with_ac_sins(report, tables, lots)
+        at = cols.index("polydna_cv") + 1
+        cols = cols[:at] + AC_SINS_COLUMNS + cols[at:]
     report = report.select(*cols)
     if sort:
         report = report.orderBy(F.col("source_batch_name").asc_nulls_last())

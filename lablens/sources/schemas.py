@@ -82,6 +82,16 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Optional exports: read only by reports that ask for them.
+OPTIONAL_SCHEMAS: dict[str, StructType] = {
+    # AC-SINS self-association: peak wavelength, shift against the PBS control, percent of positive control.
+    "ac_sins": _schema(
+        ("final_product_id", S), ("average_max_nm_od", D), ("wavelength_shift_relative_to_pbs_control", D),
+        ("positive_control", D), ("entry_id", S), ("created_at", TS),
+    ),
+}
+SCHEMAS.update(OPTIONAL_SCHEMAS)
+
 # The column that names a row (or the lot a result belongs to) in each table.
 # A NULL there makes the row unusable for every report.
 ROW_KEY: dict[str, str] = {
