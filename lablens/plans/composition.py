@@ -6,10 +6,10 @@ filter on the slot rules and a join to the binders -> per process name the
 distinct candidates of each slot -> the combinations that agree with the Fc
 arms -> distinct, sorted.
 
-The slot rules are data (``SLOTS``), not six copies of a query. The part
-catalog is a fixed-size table (a few dozen construct parts), so joining it is
-a broadcast by proof of size, not by guess; every other table is joined by
-key and left to adaptive execution.
+The slot rules are data (``SLOTS``), not six copies of a query; that table's
+size is fixed by the configuration, so it is broadcast. Every data table,
+the part catalog included, is joined by key and left to adaptive execution,
+which broadcasts a side only after measuring it.
 """
 
 from __future__ import annotations
@@ -108,9 +108,9 @@ def components(tables: Tables, mw_target: float = DEFAULT_MW_TARGET, processes:
         parse_ids(F.col("part_subsequences")).alias("part_ids"),
         parse_ids(F.col("variable_chain_dna_subsequences")).alias("chain_ids"),
     )
-    parts = F.broadcast(tables["dna_part"].select(
+    parts = tables["dna_part"].select(
         F.col("id").alias("part_id"), F.col("registry_id").alias("part_registry_id"),
-        F.col("descriptive_name").alias("part_name"), "part_type", "amino_acids"))
+        F.col("descriptive_name").alias("part_name"), "part_type", "amino_acids")
     chains = tables["variable_chain"].select(F.col("id").alias("chain_id"))
 
     proc_dna = members_left(procs, "process_id", "dna_ids", dna, "dna_id")

@@ -126,46 +126,97 @@ MIN_RELATIVE_SCALE = 0.01
 # Peaks of one (sample, assay, experiment) acquired further apart than this
 # belong to different injections.
 INJECTION_GAP = "INTERVAL 60 SECONDS"
+# Width of the time buckets a (sample, assay, experiment) timeline is cut into
+# before runs are found; any width gives the same injections.
+INJECTION_BUCKET = "hour"
 
 
-def injections(hplc_peak: DataFrame, gap: str = INJECTION_GAP) -> DataFrame:
+def injections(hplc_peak: DataFrame, gap: str = INJECTION_GAP, bucket: str = INJECTION_BUCKET) -> DataFrame:
     """Peak rows of the four assays tagged with the start time of their injection.
 
     An injection is a run of peaks of one (sample, assay, experiment) whose
-    acquisition times follow each other within ``gap``. The window is
-    partitioned by (sample, assay, experiment): one experiment's peaks of
-    one sample, so even the reference standard injected with every sequence
-    splits into many small partitions.
+    acquisition times follow each other within ``gap``. A reference standard
+    injected with every sequence can hold a large share of all rows under
+    one key, so runs are not found over a key's whole timeline in one task:
+
+    1. the timeline is cut into ``bucket``-wide pieces and runs are found
+       inside each piece by a window over (key, bucket);
+    2. each piece is summed up in one row (first and last time, number of
+       runs, start of its last run);
+    3. a window over those summary rows, one per bucket of a key, decides
+       whether a piece's first run continues the previous piece's last run
+       and carries the start of a run across any number of pieces;
+    4. the rows take their run's start from their own piece or, for the
+       first run of a continuing piece, from the summary.
     """
-    rows = hplc_peak.where(F.col("assay_type").isin(list(HPLC_ASSAYS)))
-    run = Window.partitionBy("sample", "assay_type", "entry_id").orderBy("acquired_at")
-    prev = F.lag("acquired_at").over(run)
-    starts = rows.withColumn("_start", (prev.isNull() | ((F.col("acquired_at") - prev) > F.expr(gap))).cast("int"))
-    upto = run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = starts.withColumn("_inj", F.sum("_start").over(upto))
-    injection = Window.partitionBy("sample", "assay_type", "entry_id", "_inj")
-    return numbered.withColumn("injected_at", F.min("acquired_at").over(injection)).drop("_start", "_inj")
+    # Keys without NULLs (a missing experiment is a key of its own), so the
+    # join back is a plain equi-join on the columns the rows are already
+    # partitioned by and the peak rows are shuffled only once.
+    keys = ["sample", "assay_type", "_no_entry", "_entry"]
+    rows = hplc_peak.where(F.col("assay_type").isin(list(HPLC_ASSAYS))).select(
+        "*",
+        F.col("entry_id").isNull().alias("_no_entry"),
+        F.coalesce(F.col("entry_id"), F.lit("")).alias("_entry"),
+        F.date_trunc(bucket, F.col("acquired_at")).alias("_bucket"))
+    local = Window.partitionBy(*keys, "_bucket").orderBy("acquired_at")
+    prev = F.lag("acquired_at").over(local)
+    starts = rows.withColumn(
+        "_start", prev.isNull() | ((F.col("acquired_at") - prev) > F.expr(gap)))
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tagged = starts.select(
+        "*",
+        F.sum(F.col("_start").cast("int")).over(upto).alias("_run"),
+        F.max(F.when(F.col("_start"), F.col("acquired_at"))).over(upto).alias("_run_start"),
+    )
+
+    pieces = tagged.groupBy(*keys, "_bucket").agg(
+        F.min("acquired_at").alias("_first"),
+        F.max("acquired_at").alias("_last"),
+        F.max("_run").alias("_runs"),
+        F.max("_run_start").alias("_last_start"),
+    )
+    timeline = Window.partitionBy(*keys).orderBy("_bucket")
+    prev_last = F.lag("_last").over(timeline)
+    pieces = pieces.withColumn(
+        "_cont", prev_last.isNotNull() & ~((F.col("_first") - prev_last) > F.expr(gap)))
+    # Start of the last run of each piece, carried through pieces that are one
+    # continuing run from end to end.
+    own = F.when(~(F.col("_cont") & (F.col("_runs") == 1)), F.col("_last_start"))
+    pieces = pieces.withColumn(
+        "_carried", F.last(own, ignorenulls=True).over(
+            timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    pieces = pieces.select(
+        *[F.col(k).alias(f"_p_{k}") for k in keys], F.col("_bucket").alias("_p_bucket"),
+        F.when(F.col("_cont"), F.lag("_carried").over(timeline)).otherwise(F.col("_first")).alias("_first_start"),
+    )
+
+    on = [F.col(k) == F.col(f"_p_{k}") for k in keys] + [F.col("_bucket") == F.col("_p_bucket")]
+    joined = tagged.join(pieces, on, "inner")
+    injected_at = F.when(F.col("_run") == 1, F.col("_first_start")).otherwise(F.col("_run_start"))
+    return joined.select(*hplc_peak.columns, injected_at.alias("injected_at"))
 
 
 def injection_profiles(hplc_peak: DataFrame) -> DataFrame:
     """One row per injection with the features of its peak profile.
 
-    The distinct peaks of an injection are gathered first, so a re-exported
-    duplicate peak does not count twice; an injection holds a handful of
-    peaks, so the gathered set stays small.
+    Distinct peaks are taken first, so a re-exported duplicate peak does not
+    count twice; the features are then plain partial aggregates (count, max
+    over a struct, sum), so even an injection with very many peaks is
+    reduced on every map task and never gathered into one task.
     """
     keys = ["sample", "assay_type", "entry_id", "injected_at"]
-    peak = F.struct("peak_number", "percent_area", "retention_time")
-    grouped = injections(hplc_peak).groupBy(*keys).agg(F.collect_set(peak).alias("_p"))
-    main = F.array_max(F.transform("_p", lambda p: F.struct(p["percent_area"].alias("a"),
-                                                               p["retention_time"].alias("rt"))))
-    total = F.aggregate("_p", F.lit(0.0), lambda acc, p: acc + F.coalesce(p["percent_area"], F.lit(0.0)))
+    peaks = injections(hplc_peak).select(*keys, "peak_number", "percent_area", "retention_time").distinct()
+    grouped = peaks.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("peaks"),
+        F.max(F.struct(F.col("percent_area").alias("a"), F.col("retention_time").alias("rt"))).alias("_main"),
+        F.sum(F.coalesce(F.col("percent_area"), F.lit(0.0))).alias("_total"),
+    )
     return grouped.select(
         *keys,
-        F.size("_p").alias("peaks"),
-        main["a"].alias("main_percent_area"),
-        main["rt"].alias("main_rt"),
-        total.alias("total_percent_area"),
+        F.col("peaks").cast("int").alias("peaks"),
+        F.col("_main.a").alias("main_percent_area"),
+        F.col("_main.rt").alias("main_rt"),
+        F.col("_total").cast("double").alias("total_percent_area"),
     )
 
 
@@ -179,19 +230,19 @@ def peak_profile_anomalies(hplc_peak: DataFrame, cutoff: float = ANOMALY_CUTOFF)
     with the spread never taken below ``MIN_RELATIVE_SCALE`` of the median.
     The score is the largest of the features' scores; ``feature`` names it.
     Every injection is returned with ``anomalous`` set when the score
-    exceeds ``cutoff``. The per-assay table has one row per assay type and
-    is joined by broadcast.
+    exceeds ``cutoff``. The per-assay tables hold one row per assay type;
+    adaptive execution broadcasts them once their measured size is known.
     """
     prof = injection_profiles(hplc_peak)
     med = prof.groupBy("assay_type").agg(*[
         F.percentile_approx(F.col(f).cast("double"), 0.5, 10000).alias(f"_med_{f}") for f in PROFILE_FEATURES])
-    dev = prof.join(F.broadcast(med), "assay_type")
+    dev = prof.join(med, "assay_type")
     spread = dev.groupBy("assay_type").agg(
         *[F.percentile_approx(F.abs(F.col(f) - F.col(f"_med_{f}")), 0.5, 10000).alias(f"_mad_{f}")
           for f in PROFILE_FEATURES],
         *[F.avg(F.abs(F.col(f) - F.col(f"_med_{f}"))).alias(f"_mean_{f}") for f in PROFILE_FEATURES])
     usual = med.join(spread, "assay_type")
-    scored = prof.join(F.broadcast(usual), "assay_type")
+    scored = prof.join(usual, "assay_type")
     scores = []
     for f in PROFILE_FEATURES:
         gap = F.abs(F.col(f) - F.col(f"_med_{f}"))

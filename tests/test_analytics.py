@@ -82,6 +82,66 @@ def test_peak_profile_flags_the_odd_injection(spark):
     assert all(r.peaks == 3 for k, r in out.items() if k[0] != "S_ODD")
 
 
+def _runs_by_scan(rows, gap_seconds=60):
+    """Injection start of every row, found by one ordered pass per key."""
+    by_key = {}
+    for r in rows:
+        by_key.setdefault((r[0], r[1], r[7]), []).append(r)
+    out = []
+    for key_rows in by_key.values():
+        key_rows.sort(key=lambda r: r[8])
+        start = prev = None
+        for r in key_rows:
+            if prev is None or (r[8] - prev).total_seconds() > gap_seconds:
+                start = r[8]
+            prev = r[8]
+            out.append((r[0], r[1], r[2], r[7], r[8], start))
+    return sorted(out, key=repr)
+
+
+PEAK_SCHEMA = ("sample string, assay_type string, peak_number int, percent_area double, retention_time double, "
+               "height double, area double, entry_id string, acquired_at timestamp_ntz")
+
+
+def test_injection_runs_match_an_ordered_scan_across_bucket_edges(spark):
+    t0 = dt.datetime(2024, 3, 1, 9, 58, 0)
+    rows = []
+    # One run every 50 s for three hours: a single injection crossing several buckets.
+    rows += [("REF", "SEC", k, 1.0, 1.0, 1.0, 1.0, "E1", t0 + dt.timedelta(seconds=50 * k)) for k in range(220)]
+    # Runs just either side of an hour edge: 30 s apart joins them, 61 s apart splits them.
+    edge = dt.datetime(2024, 3, 2, 11, 0, 0)
+    rows += [("S1", "SEC", 1, 1.0, 1.0, 1.0, 1.0, "E2", edge - dt.timedelta(seconds=15)),
+             ("S1", "SEC", 2, 1.0, 1.0, 1.0, 1.0, "E2", edge + dt.timedelta(seconds=15)),
+             ("S1", "SCX", 1, 1.0, 1.0, 1.0, 1.0, "E2", edge - dt.timedelta(seconds=31)),
+             ("S1", "SCX", 2, 1.0, 1.0, 1.0, 1.0, "E2", edge + dt.timedelta(seconds=30))]
+    # A NULL experiment is a key of its own; tied times stay in one run.
+    rows += [("S2", "HIC", k, 1.0, 1.0, 1.0, 1.0, None, edge + dt.timedelta(minutes=3 * (k // 2)))
+             for k in range(12)]
+    rows += [("S2", "HIC", 1, 1.0, 1.0, 1.0, 1.0, "E3", edge)] * 2
+    # An empty hour between two runs of one key, and a run after a long pause.
+    rows += [("S3", "SMAC", 1, 1.0, 1.0, 1.0, 1.0, "E4", edge + dt.timedelta(hours=h, seconds=s))
+             for h, s in ((0, 0), (0, 59), (2, 0), (2, 55), (9, 5))]
+    # Not one of the four assays: left out.
+    rows += [("S4", "CE", 1, 1.0, 1.0, 1.0, 1.0, "E5", edge)]
+    df = spark.createDataFrame(rows, PEAK_SCHEMA)
+    got = sorted(((r.sample, r.assay_type, r.peak_number, r.entry_id, r.acquired_at, r.injected_at)
+                  for r in trends.injections(df).collect()), key=repr)
+    assert got == _runs_by_scan([r for r in rows if r[1] != "CE"])
+    starts = {r[5] for r in got if r[0] == "REF"}
+    assert starts == {t0}
+
+
+def test_injection_runs_match_an_ordered_scan_on_the_tables(spark, sf0001):
+    df = spark.read.parquet(f"{sf0001}/hplc_peak.parquet")
+    cols = ["sample", "assay_type", "peak_number", "percent_area", "retention_time", "height", "area",
+            "entry_id", "acquired_at"]
+    rows = [tuple(r) for r in df.select(*cols).where(
+        "assay_type IN ('SEC', 'SCX', 'HIC', 'SMAC')").collect()]
+    got = sorted(((r.sample, r.assay_type, r.peak_number, r.entry_id, r.acquired_at, r.injected_at)
+                  for r in trends.injections(df).collect()), key=repr)
+    assert got == _runs_by_scan(rows)
+
+
 def test_cdr3_families_match_single_linkage(spark):
     rng = random.Random(9)
     base = ["CARDY", "CARDF", "CAKDF", "WWWWW", "QQQ", "QQR", "ARR", "CARDYY"]
