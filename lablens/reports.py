@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lablens.plans import audits, cohort, composition, graphs, qc, sequences, trends
+from lablens.plans import audits, cohort, composition, graphs, operations, qc, sequences, trends
 from lablens.plans.cohort import DEFAULT_MW_TARGET, DEFAULT_RECENT_DAYS
 from lablens.sources import id_lists
 from lablens.sources.lab_tables import load, load_audit, tables_from
@@ -377,6 +377,14 @@ def cdr_report_upsert(spark: SparkSession, location: str, store: str | None = No
     return table.merge(fresh)
 
 
+def purification_step_gain(spark: SparkSession, location: str) -> DataFrame:
+    return operations.purification_step_gain(tables_from(spark, location))
+
+
+def assay_turnaround(spark: SparkSession, location: str) -> DataFrame:
+    return operations.assay_turnaround(tables_from(spark, location))
+
+
 def peak_profile_anomalies(spark: SparkSession, location: str) -> DataFrame:
     return trends.peak_profile_anomalies(load(spark, location, "hplc_peak"))
 

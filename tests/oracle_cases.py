@@ -4,6 +4,7 @@ from lablens import reports as r
 from lablens.plans import audits_sql as A
 from lablens.plans import cohort_sql as CO
 from lablens.plans import composition_sql as C
+from lablens.plans import operations_sql as OP
 from lablens.plans import qc_sql as Q
 from lablens.plans import sequences_sql as S
 
@@ -41,6 +42,7 @@ CASES = [
     ("assay_coverage_by_batch", r.assay_coverage_by_batch, Q.ASSAY_COVERAGE_BY_BATCH_SQL, None),
     ("sec_purity_by_format", r.sec_purity_by_format, Q.SEC_PURITY_BY_FORMAT_SQL, None),
     ("yield_by_expression_system", r.yield_by_expression_system, Q.YIELD_BY_EXPRESSION_SYSTEM_SQL, None),
+    ("purification_step_gain", r.purification_step_gain, OP.PURIFICATION_STEP_GAIN_SQL, None),
     ("entity_chains", r.entity_chains, S.ENTITY_CHAINS_SQL, None),
     ("cdr_report", r.cdr_report, S.CDR_REPORT_SQL, "entity_id"),
     ("entity_registry_number", r.entity_registry_number, S.ENTITY_REGISTRY_NUMBER_SQL, None),
