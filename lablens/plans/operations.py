@@ -61,6 +61,7 @@ def first_result_times(tables: Tables) -> DataFrame:
     HPLC panels count the four exact assay names; CE counts every gel.
     """
     hplc = tables["hplc_peak"].where(F.col("assay_type").isin(list(HPLC_ASSAYS)))
+
     def tag(df: DataFrame, sample: str, panel, at: str) -> DataFrame:
         panel = panel if isinstance(panel, F.Column) else F.lit(panel)
         return df.select(F.col(sample).alias("sample"), panel.alias("panel"), F.col(at).alias("result_at"))

@@ -144,8 +144,10 @@ def test_injection_runs_match_an_ordered_scan_on_the_tables(spark, sf0001):
 
 def test_cdr3_families_match_single_linkage(spark):
     rng = random.Random(9)
-    base = ["CARDY", "CARDF", "CAKDF", "WWWWW", "QQQ", "QQR", "ARR", "CARDYY"]
-    cdr3 = base + ["".join(rng.choice("ACD") for _ in range(4)) for _ in range(30)]
+    base = ["CARDY", "CARDF", "CAKDF", "WWWWW", "QQQ", "QQR", "ARR", "CARDYY", "", ""]
+    # One CDR3 held by many chains, next to a one-letter variant of it.
+    hot = ["GGGGSGGGGS"] * 60 + ["GGGGSGGGGA"]
+    cdr3 = base + hot + ["".join(rng.choice("ACD") for _ in range(4)) for _ in range(30)]
     chains = [(f"VH{i:03d}", s) for i, s in enumerate(cdr3)] + [("VH_NULL", None)]
     entities = [(f"E{i}", f"VH{i:03d}", False) for i in range(len(cdr3))]
     entities += [("E_DUP", "VH000", False), ("E_ARCH", "VH001", True), ("E_NONE", "VH_MISSING", False),
