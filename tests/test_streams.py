@@ -92,6 +92,21 @@ def test_ingest_batch_replay_writes_nothing_twice(spark, sf001, scratch):
     assert _multiset(sink.table(spark)) == _multiset(peaks.distinct())
 
 
+def test_ingest_reads_only_the_months_a_batch_touches(spark, sf001, scratch):
+    paths = StreamPaths.under(f"{scratch}/ingest-prune")
+    sink = peak_ingest_sink(paths)
+    peaks = spark.read.parquet(f"{sf001}/hplc_peak.parquet")
+    sink(peaks, 0)
+    one_month = peaks.where("acquired_at >= '2023-05-01' AND acquired_at < '2023-06-01'")
+    stored = sink.stored_for(one_month, 1)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "202305" in plan
+    stored_months = {r[0] for r in stored.select("acq_month").distinct().collect()}
+    assert stored_months == {202305}
+    sink(one_month, 1)
+    assert _multiset(sink.table(spark)) == _multiset(peaks.distinct())
+
+
 def test_keyed_table_compaction_keeps_the_newest_rows(spark, sf001, scratch):
     from lablens.streaming.jobs import run_sec_main_peak
 
