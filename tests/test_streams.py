@@ -99,8 +99,14 @@ def test_ingest_reads_only_the_months_a_batch_touches(spark, sf001, scratch):
     sink(peaks, 0)
     one_month = peaks.where("acquired_at >= '2023-05-01' AND acquired_at < '2023-06-01'")
     stored = sink.stored_for(one_month, 1)
-    plan = stored._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "202305" in plan
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    filters = plan[plan.index("PartitionFilters"):]
+    assert "202305" in filters[:filters.index("]")]
     stored_months = {r[0] for r in stored.select("acq_month").distinct().collect()}
     assert stored_months == {202305}
     sink(one_month, 1)
