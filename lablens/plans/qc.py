@@ -16,7 +16,7 @@ column order; see ``lablens.operators.pick.top_row``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,13 @@ Tables = Mapping[str, DataFrame]
 HPLC_ASSAYS = ("SEC", "SCX", "HIC", "SMAC")
 CE_NON_REDUCED = "CE NR"
 PEAK_METRICS = ("purity", "rt_min", "height", "area", "entry_id")
+# Most cohort sample ids that are broadcast to every scan task of the result
+# tables (tens of MB of ids at most). A larger cohort is not broadcast: the
+# result tables are then reduced per sample over their whole extent and
+# joined to the cohort by lot id.
+MAX_BROADCAST_SAMPLES = 1_000_000
+
+Narrowing = Callable[[DataFrame, str], DataFrame]
 
 
 # ---------------------------------------------------------------------------
@@ -90,6 +97,24 @@ def sample_set(lots: DataFrame) -> DataFrame:
     return own.unionByName(par).distinct()
 
 
+def panel_narrowing(lots: DataFrame) -> Narrowing:
+    """How result tables are cut down to the cohort's lots and parents.
+
+    The sample set holds at most two ids per cohort lot, so counting the
+    (materialised) lots bounds its size. Within ``MAX_BROADCAST_SAMPLES``
+    the set is broadcast and each result table is semi-joined with it where
+    it is scanned, so only cohort rows are reduced and shuffled. Beyond it a
+    semi-join would shuffle every raw row by sample; instead the tables are
+    left whole, reduced per sample with partial aggregation, and the joins
+    by lot id that follow keep only the cohort's samples. Either way the
+    report is the same.
+    """
+    if 2 * lots.count() <= MAX_BROADCAST_SAMPLES:
+        keep = F.broadcast(sample_set(lots))
+        return lambda df, key: restrict(df, key, keep, "sample")
+    return lambda df, key: df
+
+
 def parent_lookup(final_product: DataFrame) -> DataFrame:
     """Every curated lot with its curated parent resolved one hop."""
     curated = curated_lots(final_product)
@@ -117,14 +142,15 @@ def yields_row(product_results: DataFrame) -> DataFrame:
     return one_row_per_sample(product_results, "final_product_id")
 
 
-def lot_yields_frame(tables: Tables, lots: DataFrame) -> DataFrame:
+def lot_yields_frame(tables: Tables, lots: DataFrame, narrow: Narrowing | None = None) -> DataFrame:
     """Yields of each lot, with the parent fallbacks of the dashboard.
 
     Expression yield falls back to the parent's when the lot's own is NULL.
     Capture yield is the lot's own quantity when the stored parent link is
     NULL, otherwise the resolved parent's (NULL when the link dangles).
     """
-    results = yields_row(restrict(tables["product_results"], "final_product_id", sample_set(lots), "sample"))
+    narrow = narrow or panel_narrowing(lots)
+    results = yields_row(narrow(tables["product_results"], "final_product_id"))
     own = results.select(
         F.col("final_product_id"),
         F.col("expression_yield_ugml").alias("own_exp"),
@@ -194,9 +220,9 @@ AC_SINS_COLUMNS = ["acsins_avg_nm", "acsins_shift_pbs", "acsins_pct_pos",
                    "pacsins_avg_nm", "pacsins_shift_pbs", "pacsins_pct_pos"]
 
 
-def _with_ac_sins(report: DataFrame, tables: Tables, lots: DataFrame) -> DataFrame:
+def _with_ac_sins(report: DataFrame, tables: Tables, narrow: Narrowing) -> DataFrame:
     """Own and parent AC-SINS panels joined onto the report by lot and parent id."""
-    panel = ac_sins_panel(restrict(tables["ac_sins"], "final_product_id", sample_set(lots), "sample"))
+    panel = ac_sins_panel(narrow(tables["ac_sins"], "final_product_id"))
     parent = panel.select(F.col("final_product_id").alias("parent_product_id"),
                           *[F.col(c).alias(f"p{c}") for c in AC_SINS_COLUMNS[:3]])
     return report.join(panel, "final_product_id", "left").join(parent, "parent_product_id", "left")
@@ -300,20 +326,19 @@ def best_sec_peaks(hplc_peak: DataFrame) -> DataFrame:
 # Parent panels and the dashboard
 # ---------------------------------------------------------------------------
 
-def _assay_frames(tables: Tables, samples: DataFrame) -> dict[str, DataFrame]:
-    """Per-sample panels, each restricted to ``samples`` before reducing."""
-    hplc = restrict(tables["hplc_peak"], "sample", samples)
+def _assay_frames(tables: Tables, narrow: Narrowing) -> dict[str, DataFrame]:
+    """Per-sample panels, each narrowed to the cohort (see ``panel_narrowing``) before reducing."""
     return {
-        "peaks": main_peaks_wide(main_peaks(hplc)),
-        "stability": stability_panel(restrict(tables["stability"], "sample_id", samples, "sample")),
-        "poly": polyreactivity_panel(restrict(tables["polyreactivity"], "final_product_id", samples, "sample")),
-        "ce": ce_top(restrict(tables["ce_peak"], "sample", samples)),
+        "peaks": main_peaks_wide(main_peaks(narrow(tables["hplc_peak"], "sample"))),
+        "stability": stability_panel(narrow(tables["stability"], "sample_id")),
+        "poly": polyreactivity_panel(narrow(tables["polyreactivity"], "final_product_id")),
+        "ce": ce_top(narrow(tables["ce_peak"], "sample")),
     }
 
 
 def parent_panel(tables: Tables, lots: DataFrame, frames: dict[str, DataFrame] | None = None) -> DataFrame:
     """All seven parent-lot panels, keyed by the child lot id."""
-    frames = frames or _assay_frames(tables, sample_set(lots))
+    frames = frames or _assay_frames(tables, panel_narrowing(lots))
     peaks = frames["peaks"].select(
         F.col("sample").alias("parent_product_id"),
         *[F.col(f"{a}_{m}").alias(f"p{a}_{m}") for a in ("sec", "scx", "hic", "smac") for m in PEAK_METRICS],
@@ -377,8 +402,9 @@ def qc_dashboard(tables: Tables, mw_target: float = DEFAULT_MW_TARGET,
     columns.
     """
     lots = resolved_lots(tables, mw_target)
-    frames = _assay_frames(tables, sample_set(lots))
-    yields = lot_yields_frame(tables, lots)
+    narrow = panel_narrowing(lots)
+    frames = _assay_frames(tables, narrow)
+    yields = lot_yields_frame(tables, lots, narrow)
     batches = batch_cohort(tables["source_batch"], mw_target).select(
         F.col("id").alias("source_batch_id"),
         F.col("name").alias("source_batch_name"),
@@ -410,7 +436,7 @@ def qc_dashboard(tables: Tables, mw_target: float = DEFAULT_MW_TARGET,
     )
     cols = DASHBOARD_COLUMNS + (EXTRA_PARENT_COLUMNS if all_parent_panels else [])
     if ac_sins:
-        report = _with_ac_sins(report, tables, lots)
+        report = _with_ac_sins(report, tables, narrow)
         at = cols.index("polydna_cv") + 1
         cols = cols[:at] + AC_SINS_COLUMNS + cols[at:]
     report = report.select(*cols)

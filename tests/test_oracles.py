@@ -28,3 +28,17 @@ def test_matches_reference_sf001(spark, sf001, duck_sf, name, fn, sql, sort_colu
 def test_matches_reference_odd(spark, odd_dir, duck_odd, name, fn, sql, sort_column):
     problems = compare(fn(spark, odd_dir), duck_odd, sql, sort_column=sort_column, rel=1e-9)
     assert not problems, "\n".join(problems)
+
+
+LARGE_COHORT_CASES = [c for c in CASES if c[0] in (
+    "qc_dashboard", "qc_dashboard_with_parent_panels", "parent_assay_panel", "lot_yields", "lot_profile")]
+
+
+@pytest.mark.parametrize("name,fn,sql,sort_column", LARGE_COHORT_CASES, ids=[c[0] for c in LARGE_COHORT_CASES])
+def test_large_cohort_path_matches_reference(spark, sf001, duck_sf, monkeypatch, name, fn, sql, sort_column):
+    """A cohort too large to broadcast reduces whole tables first; the report is the same."""
+    from lablens.plans import qc
+
+    monkeypatch.setattr(qc, "MAX_BROADCAST_SAMPLES", 0)
+    problems = compare(fn(spark, sf001), duck_sf, sql, sort_column=sort_column, rel=1e-9)
+    assert not problems, "\n".join(problems)
