@@ -458,13 +458,13 @@ def qc_dashboard_with_parent_panels(tables: Tables, mw_target: float = DEFAULT_M
 def lot_profile(tables: Tables, mw_target: float = DEFAULT_MW_TARGET) -> DataFrame:
     """Batch metadata, yields and stability of each cohort batch's newest lot."""
     lots = resolved_lots(tables, mw_target)
-    yields = lot_yields_frame(tables, lots)
+    narrow = panel_narrowing(lots)
+    yields = lot_yields_frame(tables, lots, narrow)
     batches = batch_cohort(tables["source_batch"], mw_target).select(
         F.col("id").alias("source_batch_id"), F.col("name").alias("source_batch_name"),
         "project", "format", F.col("volume_ml").alias("vol"),
         F.col("final_protein_complex_mw_computed").alias("mw"))
-    stab = stability_panel(restrict(tables["stability"], "sample_id", lots, "final_product_id")).withColumnRenamed(
-        "sample", "final_product_id")
+    stab = stability_panel(narrow(tables["stability"], "sample_id")).withColumnRenamed("sample", "final_product_id")
     out = yields.join(batches, "source_batch_id", "inner").join(stab, "final_product_id", "left")
     return out.select(
         "source_batch_id", "source_batch_name", "project", "format", "vol", "mw", "final_product_id",
@@ -509,7 +509,7 @@ def assay_coverage_by_batch(tables: Tables, mw_target: float = DEFAULT_MW_TARGET
 def sec_purity_by_format(tables: Tables, mw_target: float = DEFAULT_MW_TARGET) -> DataFrame:
     """SEC main-peak purity of cohort lots summarised by the batch's format."""
     lots = resolved_lots(tables, mw_target)
-    sec = main_peak(restrict(tables["hplc_peak"], "sample", lots, "final_product_id"), "SEC")
+    sec = main_peak(panel_narrowing(lots)(tables["hplc_peak"], "sample"), "SEC")
     batch_fmt = tables["source_batch"].select(F.col("id").alias("source_batch_id"), "format")
     rows = lots.join(sec.withColumnRenamed("sample", "final_product_id"), "final_product_id", "inner").join(
         batch_fmt, "source_batch_id", "left")

@@ -31,7 +31,8 @@ def test_matches_reference_odd(spark, odd_dir, duck_odd, name, fn, sql, sort_col
 
 
 LARGE_COHORT_CASES = [c for c in CASES if c[0] in (
-    "qc_dashboard", "qc_dashboard_with_parent_panels", "parent_assay_panel", "lot_yields", "lot_profile")]
+    "qc_dashboard", "qc_dashboard_with_parent_panels", "parent_assay_panel", "lot_yields", "lot_profile",
+    "sec_purity_by_format")]
 
 
 @pytest.mark.parametrize("name,fn,sql,sort_column", LARGE_COHORT_CASES, ids=[c[0] for c in LARGE_COHORT_CASES])
