@@ -1,9 +1,10 @@
 """The QC dashboard and the per-lot assay panels it is built from.
 
 Plan shape: cohort batches -> newest lot per batch -> the set of lot and
-resolved-parent ids -> every result table is first restricted to that set
-with a semi-join, then reduced to one row per (sample[, assay]) with a
-partial aggregation -> joins on the lot id -> sort by batch name.
+resolved-parent ids -> every result table is narrowed to that set by a
+broadcast semi-join at the scan (when the counted cohort is within
+``MAX_BROADCAST_SAMPLES``), then reduced to one row per (sample[, assay])
+with a partial aggregation -> joins on the lot id -> sort by batch name.
 
 Each result table is scanned once. All four HPLC assays come out of one
 grouped aggregation over the peak table instead of one pass per assay, and
