@@ -332,29 +332,46 @@ def _assay_frames(tables: Tables, narrow: Narrowing) -> dict[str, DataFrame]:
     return {
         "peaks": main_peaks_wide(main_peaks(narrow(tables["hplc_peak"], "sample"))),
         "stability": stability_panel(narrow(tables["stability"], "sample_id")),
-        "poly": polyreactivity_panel(narrow(tables["polyreactivity"], "final_product_id")),
+        "poly": polyreactivity_panel(narrow(tables["polyreactivity"], "final_product_id")).withColumnRenamed(
+            "final_product_id", "sample"),
         "ce": ce_top(narrow(tables["ce_peak"], "sample")),
     }
 
 
-def parent_panel(tables: Tables, lots: DataFrame, frames: dict[str, DataFrame] | None = None) -> DataFrame:
+def sample_panels(tables: Tables, lots: DataFrame, narrow: Narrowing | None = None) -> DataFrame:
+    """One row per cohort sample (lot or parent) with all four panels side by side.
+
+    A lot's own panels and its parent's come from this one table, joined
+    once by lot id and once by parent id. It is materialised once (see
+    ``lablens.session.reuse``), so each result table is scanned and reduced
+    a single time for both uses; left as two lazy branches, column pruning
+    would make them differ and Spark would compute each panel twice.
+    Columns: sample, the stability, CE and polyreactivity panels, and
+    ``<assay>_<metric>`` for the four HPLC main peaks.
+    """
+    frames = _assay_frames(tables, narrow or panel_narrowing(lots))
+    wide = (
+        frames["peaks"].join(frames["stability"], "sample", "full")
+        .join(frames["poly"], "sample", "full")
+        .join(frames["ce"], "sample", "full")
+    )
+    # Without the broadcast narrowing the panels cover every sample; keep the cohort's only.
+    wide = restrict(wide, "sample", sample_set(lots))
+    return reuse(wide, "cohort_panels")
+
+
+def parent_panel(tables: Tables, lots: DataFrame, panels: DataFrame | None = None) -> DataFrame:
     """All seven parent-lot panels, keyed by the child lot id."""
-    frames = frames or _assay_frames(tables, panel_narrowing(lots))
-    peaks = frames["peaks"].select(
+    panels = panels if panels is not None else sample_panels(tables, lots)
+    parent = panels.select(
         F.col("sample").alias("parent_product_id"),
+        F.col("ce_purity").alias("pce_purity"), F.col("ce_kda").alias("pce_kda"),
         *[F.col(f"{a}_{m}").alias(f"p{a}_{m}") for a in ("sec", "scx", "hic", "smac") for m in PEAK_METRICS],
-    )
-    poly = frames["poly"].select(
-        F.col("final_product_id").alias("parent_product_id"),
         F.col("polyins_pct_pos").alias("ppolyins_pct_pos"), F.col("polyins_od").alias("ppolyins_od"),
         F.col("polydna_pct_pos").alias("ppolydna_pct_pos"), F.col("polydna_od").alias("ppolydna_od"),
     )
-    ce = frames["ce"].select(F.col("sample").alias("parent_product_id"),
-                             F.col("ce_purity").alias("pce_purity"), F.col("ce_kda").alias("pce_kda"))
     base = lots.select("final_product_id", "parent_product_id")
-    joined = base.join(ce, "parent_product_id", "left").join(peaks, "parent_product_id", "left").join(
-        poly, "parent_product_id", "left")
-    return joined.withColumnRenamed("psec_entry_id", "psec_experiment_id")
+    return base.join(parent, "parent_product_id", "left").withColumnRenamed("psec_entry_id", "psec_experiment_id")
 
 
 PARENT_PANEL_COLUMNS = [
@@ -396,15 +413,15 @@ def qc_dashboard(tables: Tables, mw_target: float = DEFAULT_MW_TARGET,
                  all_parent_panels: bool = False, sort: bool = True, ac_sins: bool = False) -> DataFrame:
     """One QC row per cohort batch whose newest lot is curated.
 
-    Joins are all on the lot id (own panels) or the parent id (parent
-    panels); each panel was already reduced to one row per sample, so no
-    join multiplies rows. With ``ac_sins`` the optional AC-SINS export is
+    The panels of lots and parents come from one per-sample table
+    (``sample_panels``), joined by lot id and by parent id; it holds one
+    row per sample, so no join multiplies rows. With ``ac_sins`` the optional AC-SINS export is
     read too and its own and parent panels follow the polyreactivity
     columns.
     """
     lots = resolved_lots(tables, mw_target)
     narrow = panel_narrowing(lots)
-    frames = _assay_frames(tables, narrow)
+    panels = sample_panels(tables, lots, narrow)
     yields = lot_yields_frame(tables, lots, narrow)
     batches = batch_cohort(tables["source_batch"], mw_target).select(
         F.col("id").alias("source_batch_id"),
@@ -419,18 +436,13 @@ def qc_dashboard(tables: Tables, mw_target: float = DEFAULT_MW_TARGET,
         F.col("final_protein_complex_mw_computed").alias("mw"),
         F.col("final_protein_complex_ext_coeff_computed").alias("ext_coeff"),
     )
-    ce = frames["ce"].withColumnRenamed("sample", "final_product_id")
-    own_peaks = frames["peaks"].drop(*[f"{a}_entry_id" for a in ("sec", "scx", "hic", "smac")]).withColumnRenamed(
-        "sample", "final_product_id")
-    stab = frames["stability"].withColumnRenamed("sample", "final_product_id")
-    parent = parent_panel(tables, lots, frames).drop("parent_product_id")
+    own = panels.withColumnRenamed("sample", "final_product_id").drop(
+        *[f"{a}_entry_id" for a in ("sec", "scx", "hic", "smac")])
+    parent = parent_panel(tables, lots, panels).drop("parent_product_id")
 
     report = (
         yields.join(batches, "source_batch_id", "inner")
-        .join(stab, "final_product_id", "left")
-        .join(ce, "final_product_id", "left")
-        .join(own_peaks, "final_product_id", "left")
-        .join(frames["poly"], "final_product_id", "left")
+        .join(own, "final_product_id", "left")
         .join(parent, "final_product_id", "left")
         .withColumn("corrected_ce_kda", calibrated_size("ce_kda", "lot_format"))
         .withColumnRenamed("psec_experiment_id", "sec_experiment_id")
