@@ -178,15 +178,15 @@ def all_slot_rows(comps: DataFrame, tables: Tables, slots: Mapping[str, Slot] =
     rows = comps.join(rules, "part_registry_id").where(
         F.when(F.col("heavy"), mw > HEAVY_LIGHT_CUT).otherwise(
             (mw < HEAVY_LIGHT_CUT) | (mw.isNull() & (F.col("require") == F.lit("active_if_unknown_mw")))))
-    ent = _binders(tables["entity"])
-    sides = []
-    for side in ("vh", "vl"):
-        sides.append(ent.select(
-            F.col("id").alias("entity_id"), F.col("registry_id").alias("entity_registry_id"),
-            F.col("bispecific_target_descriptive_naming").alias("target"), F.col("vh"),
-            F.col("entity_number"), F.col("archived").alias("_archived"),
-            F.lit(side).alias("_side"), F.col(side).alias("_chain")))
-    ents = sides[0].unionByName(sides[1]).where(F.col("_chain").isNotNull())
+    # Each binder once per chain side, from a single scan of the entity table.
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("chain")) for side in ("vh", "vl")])
+    ents = _binders(tables["entity"]).select(
+        F.col("id").alias("entity_id"), F.col("registry_id").alias("entity_registry_id"),
+        F.col("bispecific_target_descriptive_naming").alias("target"), F.col("vh"),
+        F.col("entity_number"), F.col("archived").alias("_archived"),
+        F.explode(sides).alias("_s"),
+    ).select("*", F.col("_s.side").alias("_side"), F.col("_s.chain").alias("_chain")).drop("_s").where(
+        F.col("_chain").isNotNull())
     admitted = (~rows["allow_list"]) | (F.size(rows["allow_ids"]) == 0) | F.array_contains(
         rows["allow_ids"], ents["entity_id"])
     cond = (rows["chain_id"] == ents["_chain"]) & (rows["chain_side"] == ents["_side"]) & admitted
