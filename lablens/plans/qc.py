@@ -143,23 +143,35 @@ def yields_row(product_results: DataFrame) -> DataFrame:
     return one_row_per_sample(product_results, "final_product_id")
 
 
-def lot_yields_frame(tables: Tables, lots: DataFrame, narrow: Narrowing | None = None) -> DataFrame:
+YIELD_COLUMNS = ["expression_yield_ugml", "total_protein_quantity_mg", "corrected_concentration_mgml"]
+
+
+def sample_yields(tables: Tables, narrow: Narrowing) -> DataFrame:
+    """One product-result row per sample: its yields and concentration."""
+    results = yields_row(narrow(tables["product_results"], "final_product_id"))
+    return results.select(F.col("final_product_id").alias("sample"), *YIELD_COLUMNS)
+
+
+def lot_yields_frame(tables: Tables, lots: DataFrame, narrow: Narrowing | None = None,
+                     per_sample: DataFrame | None = None) -> DataFrame:
     """Yields of each lot, with the parent fallbacks of the dashboard.
 
     Expression yield falls back to the parent's when the lot's own is NULL.
     Capture yield is the lot's own quantity when the stored parent link is
     NULL, otherwise the resolved parent's (NULL when the link dangles).
+    ``per_sample`` may supply the per-sample yields (a table holding
+    ``sample`` and the yield columns, as ``sample_panels`` does), so that
+    the result table is not read again.
     """
-    narrow = narrow or panel_narrowing(lots)
-    results = yields_row(narrow(tables["product_results"], "final_product_id"))
+    results = per_sample if per_sample is not None else sample_yields(tables, narrow or panel_narrowing(lots))
     own = results.select(
-        F.col("final_product_id"),
+        F.col("sample").alias("final_product_id"),
         F.col("expression_yield_ugml").alias("own_exp"),
         F.col("total_protein_quantity_mg").alias("own_total"),
         F.col("corrected_concentration_mgml").alias("own_conc"),
     )
     par = results.select(
-        F.col("final_product_id").alias("parent_product_id"),
+        F.col("sample").alias("parent_product_id"),
         F.col("expression_yield_ugml").alias("par_exp"),
         F.col("total_protein_quantity_mg").alias("par_total"),
     )
@@ -335,6 +347,7 @@ def _assay_frames(tables: Tables, narrow: Narrowing) -> dict[str, DataFrame]:
         "poly": polyreactivity_panel(narrow(tables["polyreactivity"], "final_product_id")).withColumnRenamed(
             "final_product_id", "sample"),
         "ce": ce_top(narrow(tables["ce_peak"], "sample")),
+        "yields": sample_yields(tables, narrow),
     }
 
 
@@ -346,14 +359,16 @@ def sample_panels(tables: Tables, lots: DataFrame, narrow: Narrowing | None = No
     ``lablens.session.reuse``), so each result table is scanned and reduced
     a single time for both uses; left as two lazy branches, column pruning
     would make them differ and Spark would compute each panel twice.
-    Columns: sample, the stability, CE and polyreactivity panels, and
-    ``<assay>_<metric>`` for the four HPLC main peaks.
+    Columns: sample, the stability, CE and polyreactivity panels, the
+    product-result yields, and ``<assay>_<metric>`` for the four HPLC main
+    peaks.
     """
     frames = _assay_frames(tables, narrow or panel_narrowing(lots))
     wide = (
         frames["peaks"].join(frames["stability"], "sample", "full")
         .join(frames["poly"], "sample", "full")
         .join(frames["ce"], "sample", "full")
+        .join(frames["yields"], "sample", "full")
     )
     # Without the broadcast narrowing the panels cover every sample; keep the cohort's only.
     wide = restrict(wide, "sample", sample_set(lots))
@@ -422,7 +437,7 @@ def qc_dashboard(tables: Tables, mw_target: float = DEFAULT_MW_TARGET,
     lots = resolved_lots(tables, mw_target)
     narrow = panel_narrowing(lots)
     panels = sample_panels(tables, lots, narrow)
-    yields = lot_yields_frame(tables, lots, narrow)
+    yields = lot_yields_frame(tables, lots, narrow, per_sample=panels)
     batches = batch_cohort(tables["source_batch"], mw_target).select(
         F.col("id").alias("source_batch_id"),
         F.col("name").alias("source_batch_name"),
@@ -437,7 +452,7 @@ def qc_dashboard(tables: Tables, mw_target: float = DEFAULT_MW_TARGET,
         F.col("final_protein_complex_ext_coeff_computed").alias("ext_coeff"),
     )
     own = panels.withColumnRenamed("sample", "final_product_id").drop(
-        *[f"{a}_entry_id" for a in ("sec", "scx", "hic", "smac")])
+        *[f"{a}_entry_id" for a in ("sec", "scx", "hic", "smac")], *YIELD_COLUMNS)
     parent = parent_panel(tables, lots, panels).drop("parent_product_id")
 
     report = (
