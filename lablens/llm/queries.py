@@ -11,9 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lablens.llm import decontamination, language_id, near_duplicates, personal_data, token_files
+from lablens.llm import decontamination, language_id, near_duplicates, personal_data, source_mixing, token_files, web_archives
 from lablens.llm.texts import fold
-from lablens.session import scratch_path
+from lablens.session import reuse, scratch_path
 
 #: The tokenizer's file below TOKENIZER_DIR, and the id that closes a document.
 TOKENIZER = "byte_bpe_50k.json"
@@ -57,3 +57,19 @@ def round_trip(docs: DataFrame) -> DataFrame:
     path = scratch_path(docs.sparkSession, "token-files")
     token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
     return token_files.read_token_files(docs.sparkSession, path)
+
+
+def mix_sources(spark: SparkSession, location: str) -> DataFrame:
+    """Words that the weighted mix of sources takes of every document."""
+    docs = _table(spark, location, "documents").select(
+        "doc_id", "source", source_mixing.word_count(F.col("text")).alias("size"),
+        F.xxhash64("doc_id", "text").alias("key"))
+    return source_mixing.plan_mix(reuse(docs, "document-sizes")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def archive_pages(spark: SparkSession, location: str) -> DataFrame:
+    """All pages written as WARC archives to the shared folder and read back."""
+    path = scratch_path(spark, "archives")
+    web_archives.write_archives(_table(spark, location, "pages"), path)
+    return web_archives.archived_pages(spark, path)
