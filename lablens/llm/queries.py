@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lablens.llm import decontamination, language_id, near_duplicates, personal_data, source_mixing, token_files, web_archives
+from lablens.llm import (
+    decontamination,
+    language_id,
+    near_duplicates,
+    personal_data,
+    quality_rules,
+    quality_trees,
+    source_mixing,
+    token_files,
+    web_archives,
+)
 from lablens.llm.texts import fold
 from lablens.session import reuse, scratch_path
 
@@ -73,3 +83,16 @@ def archive_pages(spark: SparkSession, location: str) -> DataFrame:
     path = scratch_path(spark, "archives")
     web_archives.write_archives(_table(spark, location, "pages"), path)
     return web_archives.archived_pages(spark, path)
+
+
+def judge_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Text statistics and the verdict of learned quality rules for every document."""
+    return quality_rules.judge_quality(_table(spark, location, "documents"), _table(spark, location, "labels"))
+
+
+def score_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, location, "documents").withColumn("held_out", fold(F.col("doc_id"), 5) == 0)
+    model = quality_trees.train_classifier(docs.where(~F.col("held_out")), _table(spark, location, "labels"))
+    scored = quality_trees.score_quality(docs, model, "text", ["doc_id", "held_out"])
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
