@@ -20,6 +20,7 @@ from lablens.llm import (
     quality_trees,
     source_mixing,
     token_files,
+    tree_weighting,
     web_archives,
 )
 from lablens.llm.texts import fold
@@ -96,3 +97,9 @@ def score_quality(spark: SparkSession, location: str) -> DataFrame:
     model = quality_trees.train_classifier(docs.where(~F.col("held_out")), _table(spark, location, "labels"))
     scored = quality_trees.score_quality(docs, model, "text", ["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def score_likelihood(spark: SparkSession, location: str) -> DataFrame:
+    """Log probability of every document under a byte model learned from six sevenths of them."""
+    docs = _table(spark, location, "documents").withColumn("held_out", fold(F.col("doc_id"), 7) == 2)
+    return tree_weighting.score_texts(docs, ~F.col("held_out"), keep=["doc_id", "held_out"])
