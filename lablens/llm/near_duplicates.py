@@ -174,7 +174,7 @@ def linked_fingerprints(prints: DataFrame, rows: int, max_distance: int) -> Data
             _merge(parent, a, b)
         linked = np.bincount(parent, minlength=len(parent))[parent] > 1
         return pa.table({"node": values[linked].view(np.int64),
-                         "key": [f"{shard}:{root}" for root in parent[linked]]})
+                         "key": pa.array([f"{shard}:{root}" for root in parent[linked]], pa.string())})
 
     dealt = prints.select("fingerprint").mapInArrow(deal, "shard long, fingerprint long, own boolean")
     return dealt.groupBy("shard").applyInArrow(link, "node long, key string")

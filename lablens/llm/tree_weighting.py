@@ -29,7 +29,7 @@ from xxhash import xxh64_digest
 from lablens.llm.texts import map_texts, text_bytes
 from lablens.session import reuse
 
-DEPTH = 5
+DEPTH = 6
 #: Byte runs kept in the model. If a corpus has more, the rarest counts are left out.
 MODEL_RUNS = 1_000_000
 #: Frequent words whose scores every task holds; the others are looked up by a join.
