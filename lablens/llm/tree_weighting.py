@@ -31,7 +31,7 @@ from lablens.session import reuse
 
 DEPTH = 6
 #: Byte runs kept in the model. If a corpus has more, the rarest counts are left out.
-MODEL_RUNS = 1_000_000
+MODEL_RUNS = 500_000
 #: Frequent words whose scores every task holds; the others are looked up by a join.
 FREQUENT_WORDS = 250_000
 #: Stands for the end of a document; no UTF-8 text holds this byte.
@@ -103,32 +103,44 @@ def _mask(depth: int) -> int:
     return (1 << 8 * (depth + 1)) - 1
 
 
+def _counted_decisions(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The decisions that sorted distinct runs contain: keys, how often each was a one, and how often it was made."""
+    if not len(runs):
+        return runs, counts, counts
+    keys, ones, both = [], [], []
+    for bit in range(8):
+        key = _decision(runs, bit)
+        first = np.flatnonzero(np.diff(key, prepend=-1))
+        keys.append(key[first])
+        ones.append(np.add.reduceat(counts * (runs >> (7 - bit) & 1), first))
+        both.append(np.add.reduceat(counts, first))
+    order = np.argsort(np.concatenate(keys))
+    return tuple(np.concatenate(part)[order] for part in (keys, ones, both))
+
+
 def build_tree(runs: np.ndarray, counts: np.ndarray) -> ContextTree:
     """Mix the estimates of all depths for every decision that the runs contain."""
     keys, log_kt, chance, ratio = [], [], [], []
     for depth in range(DEPTH + 1):
         short, place = np.unique(runs & _mask(depth), return_inverse=True)
-        n = np.bincount(place, counts, len(short))
-        every = np.concatenate([_decision(short, bit) for bit in range(8)])
-        ones = np.concatenate([short >> (7 - bit) & 1 for bit in range(8)])
-        known, place = np.unique(every, return_inverse=True)
-        one, both = (np.bincount(place, w, len(known)) for w in (np.tile(n, 8) * ones, np.tile(n, 8)))
+        known, one, both = _counted_decisions(short, np.bincount(place, counts, len(short)))
         keys.append(known)
         log_kt.append(_log_kt(both - one, one))
         chance.append((one + 0.5) / (both + 1))
     # From the deepest contexts up: how much better a context's own estimate is than its children's.
-    weighted = log_kt[DEPTH]
+    weighted = log_kt.pop()
     for depth in range(DEPTH - 1, -1, -1):
         parent = np.searchsorted(keys[depth], keys[depth + 1] & _mask(depth))
         children = np.bincount(parent, weighted, len(keys[depth]))
-        ratio.insert(0, log_kt[depth] - children)
-        weighted = np.logaddexp(log_kt[depth], children) - np.log(2)
+        own = log_kt.pop()
+        ratio.insert(0, (own - children).astype(np.float32))
+        weighted = np.logaddexp(own, children) - np.log(2)
     # From the root down: the mix of all depths so far, and the weight left for deeper contexts.
     mixed, settled, left = [], np.zeros(len(keys[0])), np.ones(len(keys[0]))
     for depth in range(DEPTH + 1):
-        mixed.append((settled + left * chance[depth]).astype(np.float32))
+        mixed.append(settled + left * chance[depth])
         if depth < DEPTH:
-            own = 1 / (1 + np.exp(-np.clip(ratio[depth], -700, 700)))
+            own = 1 / (1 + np.exp(-np.clip(ratio[depth], -80, 80)))
             parent = np.searchsorted(keys[depth], keys[depth + 1] & _mask(depth))
             settled, left = (settled + left * own * chance[depth])[parent], (left * (1 - own))[parent]
     return ContextTree(keys, mixed)
