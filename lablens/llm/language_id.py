@@ -14,7 +14,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -66,19 +65,19 @@ class LanguageModel:
     escape: np.ndarray
     short: np.ndarray
 
-    @cached_property
-    def place(self) -> np.ndarray:
+    def places(self) -> np.ndarray:
+        """For each run its row of ``costs``, or -1: 64 MB, so only held while a batch is scored."""
         place = np.full(1 << 24, -1, np.int32)
         place[self.known] = np.arange(len(self.known), dtype=np.int32)
         return place
 
-    def score(self, text: bytes) -> np.ndarray:
+    def score(self, text: bytes, places: np.ndarray) -> np.ndarray:
         """Log probability of a text in each language."""
         total = np.zeros(len(self.langs))
         runs = _runs(text)
         for at in range(0, len(runs), BLOCK):
             some = runs[at:at + BLOCK]
-            rows = self.place[some]
+            rows = places[some]
             new = some[rows < 0]
             total += self.costs[rows[rows >= 0]].sum(axis=0, dtype=np.float64)
             if len(new):
@@ -138,11 +137,11 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: list[bytes]) -> list[pa.Array]:
-        known, langs, scores = sent.value, [], []
+        known, places, langs, scores = sent.value, sent.value.places(), [], []
         for text in texts:
             lang, score = UNDETERMINED, 0.0
             if known.langs and _has_letter(text):
-                fit = known.score(text)
+                fit = known.score(text, places)
                 best = int(np.argmax(fit))
                 lang, score = known.langs[best], float(1 / np.exp(fit - fit[best]).sum())
             langs.append(lang)
