@@ -33,7 +33,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
     state = links.select(
         "id",
         F.coalesce("parent", "id").alias("ptr"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("hops"),
+        F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("hops"),
         F.col("parent").isNull().alias("final"),
         F.lit(False).alias("cycle"),
     )

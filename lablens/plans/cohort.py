@@ -62,10 +62,12 @@ def narrowing_predicate(
         if as_of is None:
             raise ValueError("a recency filter needs an explicit as_of")
         ts = F.col(ts_col)
+        # Export timestamps have no zone; a zoned literal would move with the session's or the driver's zone.
+        instant = F.lit(as_of.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
         if by_date:
-            preds.append(F.to_date(ts) >= F.date_sub(F.to_date(F.lit(as_of)), days))
+            preds.append(F.to_date(ts) >= F.date_sub(F.to_date(instant), days))
         else:
-            preds.append(ts >= F.lit(as_of) - F.make_dt_interval(F.lit(days)))
+            preds.append(ts >= instant - F.make_dt_interval(F.lit(days)))
     if not preds:
         return None
     out = preds[0]

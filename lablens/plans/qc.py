@@ -2,8 +2,7 @@
 
 Plan shape: cohort batches -> newest lot per batch -> the set of lot and
 resolved-parent ids -> every result table is narrowed to that set by a
-broadcast semi-join at the scan (when the counted cohort is within
-``MAX_BROADCAST_SAMPLES``), then reduced to one row per (sample[, assay])
+semi-join at the scan, then reduced to one row per (sample[, assay])
 with a partial aggregation -> joins on the lot id -> sort by batch name.
 
 Each result table is scanned once. All four HPLC assays come out of one
@@ -34,11 +33,6 @@ Tables = Mapping[str, DataFrame]
 HPLC_ASSAYS = ("SEC", "SCX", "HIC", "SMAC")
 CE_NON_REDUCED = "CE NR"
 PEAK_METRICS = ("purity", "rt_min", "height", "area", "entry_id")
-# Most cohort sample ids that are broadcast to every scan task of the result
-# tables (tens of MB of ids at most). A larger cohort is not broadcast: the
-# result tables are then reduced per sample over their whole extent and
-# joined to the cohort by lot id.
-MAX_BROADCAST_SAMPLES = 1_000_000
 
 Narrowing = Callable[[DataFrame, str], DataFrame]
 
@@ -101,19 +95,13 @@ def sample_set(lots: DataFrame) -> DataFrame:
 def panel_narrowing(lots: DataFrame) -> Narrowing:
     """How result tables are cut down to the cohort's lots and parents.
 
-    The sample set holds at most two ids per cohort lot, so counting the
-    (materialised) lots bounds its size. Within ``MAX_BROADCAST_SAMPLES``
-    the set is broadcast and each result table is semi-joined with it where
-    it is scanned, so only cohort rows are reduced and shuffled. Beyond it a
-    semi-join would shuffle every raw row by sample; instead the tables are
-    left whole, reduced per sample with partial aggregation, and the joins
-    by lot id that follow keep only the cohort's samples. Either way the
-    report is the same.
+    Each result table is semi-joined with the ids of the cohort's lots and
+    their parents where it is scanned. The ids are materialised, so their
+    size is known: a small cohort is broadcast, a large one is joined by lot
+    id, which is also how the reductions that follow need the rows.
     """
-    if 2 * lots.count() <= MAX_BROADCAST_SAMPLES:
-        keep = F.broadcast(sample_set(lots))
-        return lambda df, key: restrict(df, key, keep, "sample")
-    return lambda df, key: df
+    keep = reuse(sample_set(lots), "cohort-samples")
+    return lambda df, key: restrict(df, key, keep, "sample")
 
 
 def parent_lookup(final_product: DataFrame) -> DataFrame:

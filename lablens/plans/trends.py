@@ -71,7 +71,9 @@ def control_limits(hplc_peak: DataFrame, sample: str | None = None, min_history:
     enough = F.col("_k") >= F.lit(min_history)
     mean = F.when(enough, F.col("_mean"))
     sd = F.when(enough, F.col("_sd"))
-    outside = (F.col("value") > mean + F.lit(sigmas) * sd) | (F.col("value") < mean - F.lit(sigmas) * sd)
+    # Rounding in the running mean must not flag a series that never changes.
+    rounding = F.abs(mean) * F.lit(1e-9)
+    outside = F.abs(F.col("value") - mean) > F.lit(sigmas) * sd + rounding
     return stats.select("month", "value", mean.alias("mean"), sd.alias("sd"),
                         F.coalesce(enough & outside, F.lit(False)).alias("out_of_control"))
 

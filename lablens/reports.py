@@ -198,8 +198,17 @@ def lot_lineage_root(spark: SparkSession, location: str) -> DataFrame:
 
 # --- sources -----------------------------------------------------------------
 
-def parse_id_lists(spark: SparkSession, location: str) -> DataFrame:
-    return id_lists.parse_id_lists(tables_from(spark, location))
+def parse_id_lists(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Parsed id lists with their status; malformed values are also kept as a quarantine table.
+
+    Without ``output`` the quarantine table goes to a fresh folder under the
+    shared checkpoint folder.
+    """
+    from lablens.session import scratch_path
+
+    report = id_lists.id_list_report(tables_from(spark, location))
+    id_lists.quarantined(report).write.parquet(output or scratch_path(spark, "id-list-quarantine"))
+    return report.drop("raw_text")
 
 
 def load_lab_tables(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -98,6 +98,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, asked through the cluster's file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the driver remove a folder that this session wrote when it ends."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)
+
+
 def has_checkpoint_dir(spark: SparkSession) -> bool:
     return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
@@ -111,12 +124,13 @@ def reuse(df: DataFrame, name: str = "intermediate") -> DataFrame:
     checkpoint folder the rows are written there once as parquet (surviving
     executor loss) and read back: the read carries file sizes, so the
     optimizer knows the table is small and broadcasts it where it is
-    joined. Without a shared folder the plan is left as is, which gives the
-    same result.
+    joined. The folder is removed when the session's driver ends. Without a
+    shared folder the plan is left as is, which gives the same result.
     """
     spark = df.sparkSession
     if not has_checkpoint_dir(spark):
         return df
     path = scratch_path(spark, name)
     df.write.parquet(path)
+    remove_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)

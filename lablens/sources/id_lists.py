@@ -21,8 +21,15 @@ from lablens.sources.schemas import ID_LIST_COLUMNS
 STATUS_OK, STATUS_NULL, STATUS_BAD = "ok", "null", "bad"
 
 
+# The JSON parser stops at the end of the first value, so the text as a whole
+# must look like one array of strings too.
+_STRING = r'"(?:[^"\\]|\\.)*+"\s*+'
+WHOLE_ARRAY = rf"\A\s*+\[\s*+(?:{_STRING}(?:,\s*+{_STRING})*+)?+\]\s*+\z"
+
+
 def _as_variant_array(text: Column) -> Column:
-    return F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    whole = F.when(text.rlike(WHOLE_ARRAY), text)
+    return F.try_variant_get(F.try_parse_json(whole), "$", "array<variant>")
 
 
 def list_status(text: Column) -> Column:
@@ -44,11 +51,6 @@ def parse_ids(text: Column) -> Column:
     return F.when(arr.isNotNull() & all_strings, ids)
 
 
-def with_parsed_lists(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add parsed id arrays: ``columns`` maps source text column to new name."""
-    return df.withColumns({out: parse_ids(F.col(src)) for src, out in columns.items()})
-
-
 def id_list_report(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, row id, list column) with the parsed ids and status.
 

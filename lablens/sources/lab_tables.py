@@ -19,8 +19,11 @@ def load(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one export with its declared schema.
 
     Only the columns a plan later selects are read (the scan prunes columns
-    and takes pushed filters). A missing file raises at once.
+    and takes pushed filters). A missing file or column raises at once.
     """
+    missing = set(SCHEMAS[name].names) - set(spark.read.parquet(table_path(location, name)).columns)
+    if missing:
+        raise ValueError(f"{table_path(location, name)} lacks the columns {sorted(missing)}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from lablens.plans.qc import main_peak
-from lablens.session import path_exists
+from lablens.session import is_folder, path_exists
 from lablens.sources.schemas import SCHEMAS
 from lablens.streaming.sinks import DistinctAppend, KeyedLog
 
@@ -46,12 +46,14 @@ def export_stream(spark: SparkSession, source: str, table: str, max_files_per_tr
 
     ``source`` is either a landing folder that receives the export's files
     or a folder holding ``<table>.parquet`` next to other exports; in the
-    latter case only that file is read.
+    latter case only that file, or that folder of part files, is read.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     single = f"{source.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, single):
+        return reader.parquet(single)
     if path_exists(spark, single):
         reader = reader.option("pathGlobFilter", f"{table}.parquet")
     return reader.parquet(source)
@@ -148,7 +150,8 @@ def run_hourly_injection_counts(spark: SparkSession, source: str, paths: StreamP
                                 max_files_per_trigger: int | None = None, compact_every: int = 50) -> DataFrame:
     """Peak rows per (hour of acquisition, assay type as stored), late rows included."""
     peaks = export_stream(spark, source, "hplc_peak", max_files_per_trigger)
-    hour = F.date_trunc("hour", F.col("acquired_at")).cast(TimestampNTZType())
+    hour = F.expr(
+        "acquired_at - make_dt_interval(0, 0, minute(acquired_at), extract(second from acquired_at))")
     counts = peaks.groupBy(hour.alias("hour"), F.col("assay_type")).agg(F.count(F.lit(1)).alias("rows"))
     sink = KeyedLog(paths.output, HOURLY_SCHEMA, ["hour", "assay_type"], compact_every)
     _run(counts, sink, paths, "update", "hourly_injection_counts")

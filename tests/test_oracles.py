@@ -36,10 +36,11 @@ LARGE_COHORT_CASES = [c for c in CASES if c[0] in (
 
 
 @pytest.mark.parametrize("name,fn,sql,sort_column", LARGE_COHORT_CASES, ids=[c[0] for c in LARGE_COHORT_CASES])
-def test_large_cohort_path_matches_reference(spark, sf001, duck_sf, monkeypatch, name, fn, sql, sort_column):
-    """A cohort too large to broadcast reduces whole tables first; the report is the same."""
-    from lablens.plans import qc
-
-    monkeypatch.setattr(qc, "MAX_BROADCAST_SAMPLES", 0)
-    problems = compare(fn(spark, sf001), duck_sf, sql, sort_column=sort_column, rel=1e-9)
+def test_large_cohort_matches_reference(spark, sf001, duck_sf, name, fn, sql, sort_column):
+    """A cohort too large to broadcast is joined by lot id; the report is the same."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        problems = compare(fn(spark, sf001), duck_sf, sql, sort_column=sort_column, rel=1e-9)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert not problems, "\n".join(problems)
