@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 #: bytes.split() cuts at the same six characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Texts that are held as Python objects at once.
+SLICE_ROWS = 2000
+
 
 def fold(key: Column, folds: int) -> Column:
     """A row's fold: crc32 of its key as text, modulo ``folds``; a NULL key counts as empty text."""
@@ -44,8 +47,11 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                made = compute(text_bytes(batch.column(batch.num_columns - 1)))
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], names=names)
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                made = compute(text_bytes(part.column(part.num_columns - 1)))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=names)
+        # Workers live on between tasks; what they keep unused would add up next to the JVM.
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, T.StructType([*(source.schema[c] for c in keep), *added.fields]))

@@ -36,8 +36,8 @@ MAGIC = b"IDS1"
 #: A segment is closed when it holds so many ids or documents.
 SEGMENT_IDS = 1 << 21
 SEGMENT_DOCS = 1 << 14
-#: Words whose ids a worker remembers before it starts afresh (about 80 MB).
-MEMORY_WORDS = 400_000
+#: Words whose ids a worker remembers before it starts afresh (about 50 MB).
+MEMORY_WORDS = 250_000
 
 
 def encode_boundaries(ends: np.ndarray) -> bytes:
