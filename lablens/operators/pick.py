@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lablens.session import reuse
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -52,11 +54,12 @@ def best_rows(df: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """Every row whose score equals the highest non-NULL score of its key.
 
     All ties and duplicates are kept; keys whose scores are all NULL give
-    nothing. The maximum is a partial aggregation; the rows are then joined
-    back on the key, where adaptive execution splits a skewed key.
+    nothing. The maximum is a partial aggregation and is materialised, so
+    that the join deals rows by key and score and not by the key alone: a hot
+    key is spread over many tasks.
     """
     scored = df.where(F.col(score).isNotNull())
-    best = scored.groupBy(*keys).agg(F.max(score).alias("_best"))
+    best = reuse(scored.groupBy(*keys).agg(F.max(score).alias("_best")), "best-scores")
     joined = scored.join(best, list(keys), "inner")
     return joined.where(F.col(score) == F.col("_best")).select(*df.columns)
 

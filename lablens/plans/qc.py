@@ -488,9 +488,40 @@ def lot_profile(tables: Tables, mw_target: float = DEFAULT_MW_TARGET) -> DataFra
         "tm", "z_ave_diameter", "pdi", "tagg_266", "tagg_473")
 
 
+def lot_profile_with_harvest(tables: Tables, mw_target: float = DEFAULT_MW_TARGET) -> DataFrame:
+    """The lot profile with the batch's latest harvest and one LC-MS comment on the lot itself."""
+    profile = reuse(lot_profile(tables, mw_target), "lot-profile")
+    harvests = top_row(
+        restrict(tables["cell_results"], "source_batch_id", profile), ["source_batch_id"],
+        ["actual_supernatant_harvest_date"]).select(
+        "source_batch_id", F.col("actual_supernatant_harvest_date").alias("harvest_date"),
+        F.col("source_batch_scientist").alias("scientist"))
+    comments = restrict(tables["lc_ms"], "sample_id", profile, "final_product_id").groupBy(
+        F.col("sample_id").alias("final_product_id")).agg(F.max("comment").alias("lc_ms_comment"))
+    return profile.join(harvests, "source_batch_id", "left").join(comments, "final_product_id", "left").select(
+        *profile.columns, "harvest_date", "scientist", "lc_ms_comment")
+
+
+def lot_ac_sins(final_product: DataFrame, ac_sins: DataFrame) -> DataFrame:
+    """AC-SINS results of every curated lot and of its curated parent lot."""
+    lots = curated_lots(final_product)
+    parents = lots.select(F.col("id").alias("parent_product_id"))
+    panel = reuse(ac_sins_panel(ac_sins), "ac-sins-panel")
+    names = {"acsins_avg_nm": "ac_sins_average_nm", "acsins_shift_pbs": "ac_sins_nm_shift_pbsc",
+             "acsins_pct_pos": "ac_sins_pct_pos_control"}
+    own = panel.select("final_product_id", *[F.col(c).alias(name) for c, name in names.items()])
+    par = parents.join(panel, F.col("parent_product_id") == F.col("final_product_id"), "left").select(
+        F.col("parent_product_id").alias("_parent"), *[F.col(c).alias(f"p{name}") for c, name in names.items()])
+    rows = lots.select(F.col("id").alias("final_product_id"), "parent_product_id")
+    return rows.join(own, "final_product_id", "left").join(
+        par, F.col("parent_product_id") == F.col("_parent"), "left").select(
+        "final_product_id", F.col("_parent").alias("parent_product_id"), *names.values(),
+        *[f"p{name}" for name in names.values()])
+
+
 def cohort_hplc_peaks(tables: Tables, mw_target: float = DEFAULT_MW_TARGET) -> DataFrame:
     """Every HPLC row of the cohort's newest lots and their parents, unchanged."""
-    return restrict(tables["hplc_peak"], "sample", sample_set(resolved_lots(tables, mw_target)))
+    return panel_narrowing(resolved_lots(tables, mw_target))(tables["hplc_peak"], "sample")
 
 
 def assay_coverage_by_batch(tables: Tables, mw_target: float = DEFAULT_MW_TARGET) -> DataFrame:

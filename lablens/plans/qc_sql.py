@@ -354,3 +354,34 @@ JOIN final_product f ON f.id = r.final_product_id AND f.archived = false
 JOIN source_batch b ON b.id = f.source_batch_id
 GROUP BY b.expression_system
 """
+
+# Of several harvests the latest counts, of several comments the last in text order.
+LOT_PROFILE_WITH_HARVEST_SQL = "WITH profile AS (" + LOT_PROFILE_SQL + """),
+harvest AS (
+  SELECT * FROM cell_results QUALIFY row_number() OVER (
+    PARTITION BY source_batch_id
+    ORDER BY actual_supernatant_harvest_date DESC NULLS LAST, source_batch_scientist DESC NULLS LAST) = 1
+),
+remark AS (SELECT sample_id, max(comment) AS comment FROM lc_ms GROUP BY sample_id)
+SELECT p.*, h.actual_supernatant_harvest_date AS harvest_date, h.source_batch_scientist AS scientist,
+       r.comment AS lc_ms_comment
+FROM profile p LEFT JOIN harvest h ON h.source_batch_id = p.source_batch_id
+LEFT JOIN remark r ON r.sample_id = p.final_product_id
+"""
+
+LOT_AC_SINS_SQL = """
+WITH curated AS (SELECT * FROM final_product WHERE archived = false),
+panel AS (
+  SELECT * FROM ac_sins QUALIFY row_number() OVER (
+    PARTITION BY final_product_id
+    ORDER BY created_at DESC NULLS LAST, average_max_nm_od DESC NULLS LAST,
+             wavelength_shift_relative_to_pbs_control DESC NULLS LAST, positive_control DESC NULLS LAST) = 1
+)
+SELECT c.id AS final_product_id, p.id AS parent_product_id, a.average_max_nm_od AS ac_sins_average_nm,
+       a.wavelength_shift_relative_to_pbs_control AS ac_sins_nm_shift_pbsc,
+       a.positive_control AS ac_sins_pct_pos_control, b.average_max_nm_od AS pac_sins_average_nm,
+       b.wavelength_shift_relative_to_pbs_control AS pac_sins_nm_shift_pbsc,
+       b.positive_control AS pac_sins_pct_pos_control
+FROM curated c LEFT JOIN curated p ON p.id = c.parent_product_id
+LEFT JOIN panel a ON a.final_product_id = c.id LEFT JOIN panel b ON b.final_product_id = p.id
+"""

@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lablens.plans import audits, cohort, composition, graphs, operations, qc, sequences, trends
+from lablens.plans import audits, cohort, composition, developability, graphs, operations, qc, sequences, trends
 from lablens.plans.cohort import DEFAULT_MW_TARGET, DEFAULT_RECENT_DAYS
 from lablens.sources import id_lists
 from lablens.sources.lab_tables import load, load_audit, tables_from
@@ -386,6 +386,46 @@ def cdr_report_upsert(spark: SparkSession, location: str, store: str | None = No
     return table.merge(fresh)
 
 
+# --- developability ---------------------------------------------------------------
+
+def lot_profile_with_harvest(spark: SparkSession, location: str, mw_target: float = DEFAULT_MW_TARGET) -> DataFrame:
+    return qc.lot_profile_with_harvest(tables_from(spark, location), mw_target)
+
+
+def lot_ac_sins(spark: SparkSession, location: str) -> DataFrame:
+    return qc.lot_ac_sins(load(spark, location, "final_product"), load(spark, location, "ac_sins"))
+
+
+def lot_results_long(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write all assay results as one long table and return it.
+
+    Without ``output`` it goes to a fresh folder under the shared checkpoint folder.
+    """
+    from lablens.session import scratch_path
+
+    path = output or scratch_path(spark, "lot-results-long")
+    developability.results_long(tables_from(spark, location)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def developability_flags(spark: SparkSession, location: str) -> DataFrame:
+    return developability.developability_flags(tables_from(spark, location))
+
+
+def cdr_liability_scan(spark: SparkSession, location: str) -> DataFrame:
+    return developability.cdr_liabilities(load(spark, location, "entity"), load(spark, location, "variable_chain"))
+
+
+def lot_purity_drift(spark: SparkSession, location: str) -> DataFrame:
+    return developability.purity_drift(load(spark, location, "hplc_peak"))
+
+
+def assay_repeatability(spark: SparkSession, location: str) -> DataFrame:
+    return developability.repeatability(spark, tables_from(spark, location))
+
+
+# --- lab operations and models --------------------------------------------------------
+
 def purification_step_gain(spark: SparkSession, location: str) -> DataFrame:
     return operations.purification_step_gain(tables_from(spark, location))
 

@@ -89,6 +89,12 @@ OPTIONAL_SCHEMAS: dict[str, StructType] = {
         ("final_product_id", S), ("average_max_nm_od", D), ("wavelength_shift_relative_to_pbs_control", D),
         ("positive_control", D), ("entry_id", S), ("created_at", TS),
     ),
+    # Harvests of a batch's supernatant, LC-MS comments on lots, and notebook entries (experiments).
+    "cell_results": _schema(
+        ("source_batch_id", S), ("actual_supernatant_harvest_date", DT), ("source_batch_scientist", S),
+    ),
+    "lc_ms": _schema(("sample_id", S), ("comment", S)),
+    "entry": _schema(("id", S), ("display_id", S)),
 }
 SCHEMAS.update(OPTIONAL_SCHEMAS)
 

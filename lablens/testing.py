@@ -13,10 +13,10 @@ import decimal
 import math
 from collections.abc import Iterable
 
-from lablens.sources.schemas import LAB_TABLES
+from lablens.sources.schemas import LAB_TABLES, OPTIONAL_SCHEMAS
 
 
-def duckdb_views(location: str, names: Iterable[str] = LAB_TABLES):
+def duckdb_views(location: str, names: Iterable[str] = (*LAB_TABLES, *OPTIONAL_SCHEMAS)):
     """A DuckDB connection with one view per raw table of ``location``."""
     import duckdb
 

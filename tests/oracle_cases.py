@@ -4,6 +4,7 @@ from lablens import reports as r
 from lablens.plans import audits_sql as A
 from lablens.plans import cohort_sql as CO
 from lablens.plans import composition_sql as C
+from lablens.plans import developability_sql as D
 from lablens.plans import operations_sql as OP
 from lablens.plans import qc_sql as Q
 from lablens.plans import sequences_sql as S
@@ -71,5 +72,12 @@ CASES = [
     ("sample_monthly_sec_trend", r.sample_monthly_sec_trend, A.SAMPLE_MONTHLY_SEC_TREND_SQL, None),
     ("reference_standard_control_limits", r.reference_standard_control_limits,
      A.REFERENCE_STANDARD_CONTROL_LIMITS_SQL, None),
+    ("lot_profile_with_harvest", r.lot_profile_with_harvest, Q.LOT_PROFILE_WITH_HARVEST_SQL, None),
+    ("lot_ac_sins", r.lot_ac_sins, Q.LOT_AC_SINS_SQL, None),
+    ("lot_results_long", r.lot_results_long, D.LOT_RESULTS_LONG_SQL, None),
+    ("developability_flags", r.developability_flags, D.DEVELOPABILITY_FLAGS_SQL, None),
+    ("cdr_liability_scan", r.cdr_liability_scan, D.CDR_LIABILITY_SCAN_SQL, None),
+    ("lot_purity_drift", r.lot_purity_drift, D.LOT_PURITY_DRIFT_SQL, None),
+    ("assay_repeatability", r.assay_repeatability, D.ASSAY_REPEATABILITY_SQL, None),
     ("heavy_hitter_samples", r.heavy_hitter_samples, A.HEAVY_HITTER_SAMPLES_SQL, None),
 ]
