@@ -43,7 +43,8 @@ def test_best_rows_split_a_hot_sample(spark, small_limits):
     best = best_rows(_peaks(spark), ["sample"], "score")
     assert len(best.collect()) == 800 + 40_000
     # Dealt by sample and score, not by sample alone.
-    assert re.search(r"hashpartitioning\(sample#\d+, [^\n]*score#\d+", _final_plan(best))
+    dealt = re.findall(r"Exchange hashpartitioning\(.*", _final_plan(best))
+    assert any("sample#" in keys and "score#" in keys for keys in dealt)
 
 
 def test_restriction_splits_a_hot_sample(spark, small_limits):
