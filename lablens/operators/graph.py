@@ -1,7 +1,7 @@
 """Iterative graph operators: roots of parent chains and connected components.
 
 Both are written as rounds of joins and grouped minimums over DataFrames.
-Each round's state is checkpointed to the shared checkpoint folder, so the
+Each round's state is written to the shared checkpoint folder, so the
 plan does not grow with the number of rounds and a lost executor only costs
 the current round. The number of rounds is logarithmic in the chain length
 (pointer jumping) or close to it (label propagation with shortcutting); the
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lablens.session import cut_lineage
+from lablens.session import cut_lineage, reuse
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
@@ -84,17 +84,18 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     links = cut_lineage(links)
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")).distinct())
     while True:
-        key_min = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("_kl"))
+        # Each side of a join on a possibly hot key is a stored table: a side that
+        # is an aggregate on that key would keep one task for all its rows.
+        key_min = reuse(links.join(labels, "node").groupBy("key").agg(F.min("label").alias("_kl")), "key-labels")
         offered = links.join(key_min, "key").groupBy("node").agg(F.min("_kl").alias("_nl"))
-        lowered = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label"))
+        lowered = reuse(labels.join(offered, "node", "left").select(
+            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("_nl", "label")).alias("label")),
+            "lowered-labels")
         via = lowered.select(F.col("node").alias("_via"), F.col("label").alias("_vl"))
-        shortcut = lowered.join(via, lowered["label"] == via["_via"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_vl"), F.col("label"))).alias("label"))
-        shortcut = cut_lineage(shortcut)
-        changed = shortcut.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = shortcut
-        if changed == 0:
+        label = F.least("label", F.coalesce("_vl", "label"))
+        stepped = reuse(lowered.join(via, lowered["label"] == via["_via"], "left").select(
+            "node", label.alias("label"), (label != F.col("_old")).alias("changed")), "node-labels")
+        labels = stepped.select("node", "label")
+        if stepped.where("changed").isEmpty():
             break
     return labels.select("node", F.col("label").alias("component"))

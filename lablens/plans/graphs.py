@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lablens.operators.graph import chain_roots, connected_components
+from lablens.session import reuse
 
 
 def lot_lineage_root(final_product: DataFrame) -> DataFrame:
@@ -42,13 +43,13 @@ def binder_families(entity: DataFrame) -> DataFrame:
     Two entities are linked when they carry the same non-NULL ``vh`` text or
     the same non-NULL ``vl`` text; families are the connected components,
     named by their smallest entity id. Archived entities count. The family
-    sizes are a grouped count joined back, so a very large family is counted
-    with partial aggregation rather than in one window partition.
+    sizes are a grouped count, stored and joined back, so a very large family is
+    counted with partial aggregation and its rows are joined by many tasks.
     """
     nodes = entity.select(F.col("id").alias("node"))
     heavy = entity.select(F.col("id").alias("node"), F.concat(F.lit("H:"), F.col("vh")).alias("key"))
     light = entity.select(F.col("id").alias("node"), F.concat(F.lit("L:"), F.col("vl")).alias("key"))
     families = connected_components(nodes, heavy.unionByName(light))
-    sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("family_size"))
+    sizes = reuse(families.groupBy("component").agg(F.count(F.lit(1)).alias("family_size")), "family-sizes")
     return families.join(sizes, "component").select(
         F.col("node").alias("entity_id"), F.col("component").alias("family_id"), "family_size")

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lablens.operators.graph import connected_components
 from lablens.operators.joins import restrict
 from lablens.operators.pick import best_rows
 from lablens.session import reuse
@@ -52,3 +53,14 @@ def test_restriction_splits_a_hot_sample(spark, small_limits):
     kept = restrict(peaks, "sample", reuse(peaks.select("sample").distinct(), "samples"))
     assert len(kept.collect()) == 80_000
     assert "skew=true" in _final_plan(kept)
+
+
+def test_components_of_one_giant_key(spark, small_limits):
+    """Half of all nodes share one key, and a chain of keys links some of the rest."""
+    nodes = spark.range(0, 6000, 1, 4).select(F.col("id").alias("node"))
+    hot = nodes.where("node % 2 = 0").select("node", F.lit(-1).cast("long").alias("key"))
+    chain = nodes.where("node % 2 = 1 and node < 40")
+    links = hot.unionByName(chain.select("node", F.col("node").alias("key"))).unionByName(
+        chain.select("node", (F.col("node") + 2).alias("key")))
+    got = {r.node: r.component for r in connected_components(nodes, links).collect()}
+    assert got == {n: 0 if n % 2 == 0 else 1 if n < 40 else n for n in range(6000)}
