@@ -33,17 +33,6 @@ def by_lineage(link: str | Column, own: str | Column, parent: str | Column) -> C
     return F.when(_col(link).isNull(), _col(own)).otherwise(_col(parent))
 
 
-def label(col: str | Column, mapping: Mapping[str, str], default: str | None = None) -> Column:
-    """Map codes to labels with ``CASE WHEN``; unknown codes get ``default``."""
-    c = _col(col)
-    expr = None
-    for code, text in mapping.items():
-        expr = F.when(c == F.lit(code), F.lit(text)) if expr is None else expr.when(c == F.lit(code), F.lit(text))
-    if expr is None:
-        return F.lit(default)
-    return expr.otherwise(F.lit(default))
-
-
 def round_half_up(col: str | Column, places: int = 2) -> Column:
     """Round a double to ``places`` decimals, halves away from zero.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lablens.functions.expressions import registry_number
@@ -33,10 +33,6 @@ Tables = Mapping[str, DataFrame]
 PLACEHOLDER_ENTITIES = ("ENTITY_001", "ENTITY_002")
 
 
-def _parts(*numbers: int) -> tuple[str, ...]:
-    return tuple(f"PART_{n:03d}" for n in numbers)
-
-
 @dataclass(frozen=True)
 class Slot:
     """How one arm of the molecule is recognised.
@@ -65,14 +61,16 @@ class Slot:
 
 # The arm rules of the lab's construct catalog.
 SLOTS: dict[str, Slot] = {
-    "fc1": Slot("fc1", _parts(1, 2, 3, 4, 5, 6, 7), heavy=True, chain_side="vl"),
-    "fc3": Slot("fc3", _parts(3, 4, 8, 9, 10, 11, 12, 13), heavy=True, chain_side="vl"),
-    "m": Slot("m", _parts(14), heavy=False, chain_side="vl"),
-    "b": Slot("b", _parts(15, 16, 17), heavy=False, chain_side="vh", allow_list=True, require="active",
+    "fc1": Slot("fc1", ("PART_001", "PART_002", "PART_003", "PART_004", "PART_005", "PART_006", "PART_007"),
+                heavy=True, chain_side="vl"),
+    "fc3": Slot("fc3", ("PART_003", "PART_004", "PART_008", "PART_009", "PART_010", "PART_011", "PART_012", "PART_013"),
+                heavy=True, chain_side="vl"),
+    "m": Slot("m", ("PART_014",), heavy=False, chain_side="vl"),
+    "b": Slot("b", ("PART_015", "PART_016", "PART_017"), heavy=False, chain_side="vh", allow_list=True, require="active",
               labels=(("PART_015", "B1/B2"), ("PART_016", "B1/B2")), default_label="other"),
-    "a": Slot("a", _parts(14, 18), heavy=False, chain_side="vh", allow_list=True, require="active",
+    "a": Slot("a", ("PART_014", "PART_018"), heavy=False, chain_side="vh", allow_list=True, require="active",
               exclude=("ENTITY_003",), default_label="ck/CH1"),
-    "t": Slot("t", _parts(19, 20, 21), heavy=False, chain_side="vh", allow_list=True,
+    "t": Slot("t", ("PART_019", "PART_020", "PART_021"), heavy=False, chain_side="vh", allow_list=True,
               require="active_if_unknown_mw",
               labels=(("PART_019", "T1/T2"), ("PART_020", "T1/T2 Tmopt")), default_label="other"),
 }
@@ -252,6 +250,13 @@ def linker_sequences(tables: Tables, mw_target: float = DEFAULT_MW_TARGET,
 FAB_ARMS = ("m", "b", "a", "t")
 
 
+def _agree(*arms: Column) -> Column:
+    """Whether binders (structs of id ``e`` and membership ``i1`` in Fc1, ``i3`` in Fc3) may share a molecule."""
+    present = F.array_distinct(F.filter(F.array(*arms), lambda x: x["e"].isNotNull()))
+    x, y = F.get(present, 0), F.get(present, 1)
+    return (F.size(present) <= 1) | ((F.size(present) == 2) & ((x["i1"] & y["i3"]) | (y["i1"] & x["i3"])))
+
+
 def composition_report(tables: Tables, mw_target: float = DEFAULT_MW_TARGET, sort: bool = True) -> DataFrame:
     """Per cohort process, the consistent binder combinations of its arms.
 
@@ -266,8 +271,9 @@ def composition_report(tables: Tables, mw_target: float = DEFAULT_MW_TARGET, sor
     The slot rows are reduced to distinct (name, slot, binder) once and
     grouped by process name in a single aggregation that gathers the Fc sets
     and each arm's candidates (bounded by the binders one name's DNA can
-    reach). Candidates outside both Fc sets are dropped from B, A and T, and
-    the combinations are formed inside the row, so the arms are never
+    reach). Candidates outside both Fc sets are dropped from B, A and T. The
+    arms are then exploded one by one, each filtered by those before it, so
+    inconsistent combinations are never formed, the arms are never
     self-joined and the component plan is evaluated once.
     """
     procs = process_cohort(tables["source_process"], mw_target)
@@ -287,7 +293,7 @@ def composition_report(tables: Tables, mw_target: float = DEFAULT_MW_TARGET, sor
     fc3 = F.coalesce(F.col("_fc3"), F.array().cast("array<string>"))
     none = F.array(F.struct(F.lit(None).cast("string").alias("e")))
 
-    def candidates(s: str) -> F.Column:
+    def candidates(s: str) -> Column:
         arr = F.coalesce(F.col(f"_{s}"), F.array().cast("array<struct<e:string>>"))
         arr = F.when(F.size(arr) == 0, none).otherwise(arr)
         if s != "m":
@@ -298,17 +304,15 @@ def composition_report(tables: Tables, mw_target: float = DEFAULT_MW_TARGET, sor
             F.coalesce(F.array_contains(fc1, x["e"]), F.lit(False)).alias("i1"),
             F.coalesce(F.array_contains(fc3, x["e"]), F.lit(False)).alias("i3")))
 
-    combos = F.flatten(F.transform(candidates("m"), lambda m: F.flatten(F.transform(
-        candidates("b"), lambda b: F.flatten(F.transform(
-            candidates("a"), lambda a: F.transform(
-                candidates("t"), lambda t: F.struct(m.alias("m"), b.alias("b"), a.alias("a"), t.alias("t")))))))))
-    rows = per_name.select("process", F.explode(combos).alias("c"))
-    present = F.array_distinct(F.filter(
-        F.array(F.col("c.b"), F.col("c.a"), F.col("c.t")), lambda x: x["e"].isNotNull()))
-    x, y = F.get(present, 0), F.get(present, 1)
-    consistent = (F.size(present) <= 1) | (
-        (F.size(present) == 2) & ((x["i1"] & y["i3"]) | (y["i1"] & x["i3"])))
-    combos_df = rows.where(consistent).select("process", *[F.col(f"c.{s}.e").alias(s) for s in FAB_ARMS])
+    # One arm after another; a binder that contradicts those already placed is
+    # never added. M agrees with everything, so it comes last.
+    rows = per_name.select("process", *[candidates(s).alias(s) for s in FAB_ARMS])
+    placed: list[Column] = []
+    for arm in ("b", "a", "t", "m"):
+        fitting = F.col(arm) if arm == "m" else F.filter(arm, lambda x: _agree(*placed, x))
+        rows = rows.select(*[c for c in rows.columns if c != arm], F.explode(fitting).alias(arm))
+        placed.append(F.col(arm))
+    combos_df = rows.select("process", *[F.col(f"{s}.e").alias(s) for s in FAB_ARMS])
 
     base = process_cohort_report(tables["source_process"], mw_target)
     # Every name keeps at least one combination unless all of them failed, in

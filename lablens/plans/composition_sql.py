@@ -24,10 +24,6 @@ def _number(col: str) -> str:
     return f"TRY_CAST(nullif(regexp_extract({col}, 'E([0-9]+)', 1), '') AS INTEGER)"
 
 
-def _parts(*numbers: int) -> str:
-    return ", ".join(f"'PART_{n:03d}'" for n in numbers)
-
-
 _PROCS = f"""
 procs AS (
   SELECT *, {ids_of('entity')} AS allow_ids, {ids_of('expression_dnas')} AS dna_ids
@@ -69,31 +65,31 @@ fc1 AS (
   SELECT DISTINCT c.process, c.dna_id, c.part_registry_id, c.part_id, c.part_name,
          e.registry_id AS entity_registry_id
   FROM comp c LEFT JOIN entity e ON e.vl = c.chain_id AND {_NOT_PLACEHOLDER}
-  WHERE c.dna_mw > 30000 AND c.part_registry_id IN ({_parts(1, 2, 3, 4, 5, 6, 7)})
+  WHERE c.dna_mw > 30000 AND c.part_registry_id IN ('PART_001', 'PART_002', 'PART_003', 'PART_004', 'PART_005', 'PART_006', 'PART_007')
 ),
 fc3 AS (
   SELECT DISTINCT c.process, c.dna_id, c.part_registry_id, c.part_id, c.part_name,
          e.registry_id AS entity_registry_id
   FROM comp c LEFT JOIN entity e ON e.vl = c.chain_id AND {_NOT_PLACEHOLDER}
-  WHERE c.dna_mw > 30000 AND c.part_registry_id IN ({_parts(3, 4, 8, 9, 10, 11, 12, 13)})
+  WHERE c.dna_mw > 30000 AND c.part_registry_id IN ('PART_003', 'PART_004', 'PART_008', 'PART_009', 'PART_010', 'PART_011', 'PART_012', 'PART_013')
 ),
 fab_m AS (
   SELECT DISTINCT {_FAB_COLS}
   FROM comp c LEFT JOIN entity e ON e.vl = c.chain_id AND {_NOT_PLACEHOLDER}
-  WHERE c.dna_mw < 30000 AND c.part_registry_id IN ({_parts(14)})
+  WHERE c.dna_mw < 30000 AND c.part_registry_id IN ('PART_014')
 ),
 fab_b AS (
   SELECT DISTINCT {_FAB_COLS}, vc.name AS chain_name, e.vh, e.entity_number,
-         CASE WHEN c.part_registry_id IN ({_parts(15, 16)}) THEN 'B1/B2' ELSE 'other' END AS part_label
+         CASE WHEN c.part_registry_id IN ('PART_015', 'PART_016') THEN 'B1/B2' ELSE 'other' END AS part_label
   FROM comp c LEFT JOIN entity e ON e.vh = c.chain_id AND {_NOT_PLACEHOLDER} AND {_ADMITTED}
   LEFT JOIN variable_chain vc ON vc.id = c.chain_id
-  WHERE c.dna_mw < 30000 AND c.part_registry_id IN ({_parts(15, 16, 17)}) AND {_ACTIVE}
+  WHERE c.dna_mw < 30000 AND c.part_registry_id IN ('PART_015', 'PART_016', 'PART_017') AND {_ACTIVE}
 ),
 fab_a AS (
   SELECT DISTINCT {_FAB_COLS}, vc.name AS chain_name, e.vh, e.entity_number, 'ck/CH1' AS part_label
   FROM comp c LEFT JOIN entity e ON e.vh = c.chain_id AND {_NOT_PLACEHOLDER} AND {_ADMITTED}
   LEFT JOIN variable_chain vc ON vc.id = c.chain_id
-  WHERE c.dna_mw < 30000 AND c.part_registry_id IN ({_parts(14, 18)}) AND {_ACTIVE}
+  WHERE c.dna_mw < 30000 AND c.part_registry_id IN ('PART_014', 'PART_018') AND {_ACTIVE}
     AND e.registry_id <> 'ENTITY_003'
 ),
 fab_t AS (
@@ -102,7 +98,7 @@ fab_t AS (
               WHEN c.part_registry_id = 'PART_020' THEN 'T1/T2 Tmopt' ELSE 'other' END AS part_label
   FROM comp c LEFT JOIN entity e ON e.vh = c.chain_id AND {_NOT_PLACEHOLDER} AND {_ADMITTED}
   LEFT JOIN variable_chain vc ON vc.id = c.chain_id
-  WHERE c.part_registry_id IN ({_parts(19, 20, 21)})
+  WHERE c.part_registry_id IN ('PART_019', 'PART_020', 'PART_021')
     AND (c.dna_mw < 30000 OR (c.dna_mw IS NULL AND {_ACTIVE}))
 )"""
 
