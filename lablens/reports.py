@@ -11,11 +11,14 @@ shared ``spark.checkpoint.dir`` unless a folder is passed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lablens.functions import labels
 from lablens.plans import audits, cohort, composition, developability, graphs, operations, qc, sequences, trends
 from lablens.plans.cohort import DEFAULT_MW_TARGET, DEFAULT_RECENT_DAYS
+from lablens.session import scratch_path
 from lablens.sources import id_lists
 from lablens.sources.lab_tables import load, load_audit, tables_from
 
@@ -204,7 +207,6 @@ def parse_id_lists(spark: SparkSession, location: str, output: str | None = None
     Without ``output`` the quarantine table goes to a fresh folder under the
     shared checkpoint folder.
     """
-    from lablens.session import scratch_path
 
     report = id_lists.id_list_report(tables_from(spark, location))
     id_lists.quarantined(report).write.parquet(output or scratch_path(spark, "id-list-quarantine"))
@@ -217,7 +219,6 @@ def load_lab_tables(spark: SparkSession, location: str, output: str | None = Non
     Without ``output`` a fresh folder under the shared checkpoint folder is
     used. The returned counts are computed from the same declared reads.
     """
-    from lablens.session import scratch_path
 
     out = output or scratch_path(spark, "load_lab_tables")
     return load_audit(spark, location, f"{out}/clean", f"{out}/quarantine")
@@ -318,7 +319,6 @@ def heavy_hitter_samples(spark: SparkSession, location: str) -> DataFrame:
 # the same folder after more files have landed resumes where it stopped.
 
 def _stream_paths(spark: SparkSession, name: str, folder: str | None):
-    from lablens.session import scratch_path
     from lablens.streaming.jobs import StreamPaths
 
     return StreamPaths.under(folder or scratch_path(spark, name))
@@ -366,7 +366,6 @@ def qc_dashboard_upsert(spark: SparkSession, location: str, store: str | None =
     their row; batches whose row is unchanged keep the stored row. Returns
     the stored table after the merge.
     """
-    from lablens.session import scratch_path
     from lablens.sources.stored_tables import SnapshotTable
 
     fresh = qc.qc_dashboard(tables_from(spark, location), mw_target, sort=False)
@@ -377,7 +376,6 @@ def qc_dashboard_upsert(spark: SparkSession, location: str, store: str | None =
 
 def cdr_report_upsert(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     """Merge the current CDR report (all active entities) into the stored one by entity id."""
-    from lablens.session import scratch_path
     from lablens.sources.stored_tables import SnapshotTable
 
     fresh = sequences.cdr_report(load(spark, location, "entity"), load(spark, location, "variable_chain"),
@@ -401,7 +399,6 @@ def lot_results_long(spark: SparkSession, location: str, output: str | None = No
 
     Without ``output`` it goes to a fresh folder under the shared checkpoint folder.
     """
-    from lablens.session import scratch_path
 
     path = output or scratch_path(spark, "lot-results-long")
     developability.results_long(tables_from(spark, location)).write.parquet(path)
@@ -449,3 +446,36 @@ def lot_qc_outcome_model(spark: SparkSession, location: str, threshold: float |
 
     return models.lot_qc_outcome_predictions(
         tables_from(spark, location), threshold if threshold is not None else models.DEFAULT_PURITY_THRESHOLD)
+
+
+# --- reports stored for readers ------------------------------------------------
+
+def _store_labelled(spark: SparkSession, report: DataFrame, name: str, columns: Mapping[str, str],
+                    path: str | None) -> DataFrame:
+    """Write a report under its display labels and return the stored table.
+
+    ``path`` must not exist yet; without one the table gets a fresh folder
+    below the shared checkpoint folder, which stays after the session.
+    """
+    path = path or scratch_path(spark, name)
+    labels.with_labels(report, columns).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def qc_dashboard_table(spark: SparkSession, location: str, path: str | None = None,
+                       mw_target: float = DEFAULT_MW_TARGET) -> DataFrame:
+    """The QC dashboard stored as a table with the lab's display labels."""
+    return _store_labelled(spark, qc_dashboard(spark, location, mw_target), "qc-dashboard",
+                           labels.QC_DASHBOARD_LABELS, path)
+
+
+def composition_report_table(spark: SparkSession, location: str, path: str | None = None,
+                             mw_target: float = DEFAULT_MW_TARGET) -> DataFrame:
+    """The composition report stored as a table with the lab's display labels."""
+    return _store_labelled(spark, composition_report(spark, location, mw_target), "composition-report",
+                           labels.COMPOSITION_LABELS, path)
+
+
+def cdr_report_table(spark: SparkSession, location: str, path: str | None = None, ids: str | None = None) -> DataFrame:
+    """The CDR report stored as a table with the lab's display labels."""
+    return _store_labelled(spark, cdr_report(spark, location, ids), "cdr-report", labels.CDR_LABELS, path)

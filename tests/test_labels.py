@@ -24,3 +24,10 @@ def test_labels_cover_report_and_round_trip(spark, sf0001, scratch, build, label
     back = spark.read.parquet(path)
     assert back.columns == labelled.columns
     assert back.count() == df.count()
+
+
+def test_stored_report_equals_the_report(spark, sf0001, scratch):
+    stored = reports.cdr_report_table(spark, sf0001, f"{scratch}/cdrs")
+    assert stored.columns == list(CDR_LABELS.values())
+    assert sorted(map(repr, map(tuple, stored.collect()))) == sorted(
+        map(repr, map(tuple, reports.cdr_report(spark, sf0001).collect())))
