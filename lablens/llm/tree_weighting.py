@@ -1,16 +1,18 @@
 """Score texts with a byte model learned by context-tree weighting.
 
 Each byte of a word is coded as eight yes-no decisions. For a decision, the
-bytes before it within the word form contexts of depth 0 to ``DEPTH``, a tree.
-Every context has a Krichevsky-Trofimov estimate from its counts, and the tree
-mixes the estimates of all depths, weighting a context by how well its own
-estimate explains the training words compared with those of the deeper ones.
-After training the counts are frozen, so a decision's mixed probability is a
-constant of the deepest context that is known.
-
-Contexts start at the beginning of a word, so a word's probability doesn't
-depend on its neighbours: it is computed once per distinct word and added up
-over documents with a join, together with plain word counts.
+bytes before it within the word form contexts of depth 0 to ``DEPTH``, a tree. Every context
+has a Krichevsky-Trofimov estimate from its counts, and the tree mixes the
+estimates of all depths, weighting a context by how well its own estimate
+explains the training words compared with those of the deeper ones. After
+training the counts are frozen, so a decision's mixed probability is a constant
+of the deepest context that is known.
+
+The tree is never in one place. A byte and the ``DEPTH`` bytes before it are a
+run; runs are counted in a table, which is dealt out by the last ``TOP`` + 1
+context bytes, so that each group holds whole subtrees. Only the levels above
+them, whose size is bounded by the byte combinations of UTF-8, pass through the
+driver. Texts look up frequent runs and words in memory and all others by a join.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,34 +28,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from lablens.llm.texts import map_texts, text_bytes
+from lablens.llm.texts import SLICE_ROWS, map_texts, text_bytes
 from lablens.session import reuse
 
 DEPTH = 6
-#: Byte runs kept in the model. If a corpus has more, the rarest counts are left out.
-MODEL_RUNS = 500_000
-#: Frequent words whose scores every task holds; the others are looked up by a join.
+#: Deepest level of the tree that is put together from all groups.
+TOP = 2
+#: Frequent words and runs that every task holds; the others are looked up by a join.
 FREQUENT_WORDS = 250_000
+FREQUENT_RUNS = 2_000_000
+#: Bits of a hash that address the table of frequent runs.
+SLOT_BITS = 22
+#: Bytes of text coded at once, runs sorted at once, and distinct runs whose subtrees are built at once.
+PART_BYTES = 1_000_000
+SORTED_RUNS = 8_000_000
+GROUPED_RUNS = 100_000
 #: Stands for the end of a document; no UTF-8 text holds this byte.
 END = b"\xff"
+#: Stands before a text.
+START = b"\0" * DEPTH + b" "
 SEED = 42
 
 
-def _runs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each word with the DEPTH bytes before it as one number, and its word's index.
+def _runs(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of each text with the DEPTH bytes before it as one number, and where each text begins.
 
-    A space stands before and after a word; before that, zeros.
+    Texts are given as tokens. Contexts start at each token: a space stands before it; before that, zeros.
     """
-    codes = b"".join(b"\0" * (DEPTH - 1) + b" " + w + (b"" if w == END else b" ") for w in words)
-    values = np.frombuffer(codes, np.uint8).astype(np.int64)
+    words = list(chain.from_iterable(texts))
+    codes = START + START.join([w if w == END else w + b" " for w in words])
     lengths = np.array([len(w) + (w != END) for w in words], np.int64)
-    owner = np.repeat(np.arange(len(words)), lengths)
-    at = np.arange(len(owner)) + DEPTH * (owner + 1)
-    run = np.zeros(len(at), np.int64)
-    for back in range(DEPTH, -1, -1):
-        run = run << 8 | values[at - back]
-    return run, owner
-
+    run = np.ndarray(len(codes) - DEPTH - 1, ">i8", codes, strides=(1,)).astype(np.int64) & _mask(DEPTH)
+    coded = np.ones(len(run), bool)
+    gaps = np.cumsum(lengths + len(START))[:-1] - len(START)
+    coded[(gaps[:, None] + np.arange(len(START))).ravel()] = False
+    first = np.cumsum([0, *map(len, texts)])[:-1]
+    return run[coded], (np.cumsum(lengths) - lengths)[first]
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of a sequence with these counts."""
@@ -118,52 +128,143 @@ def _counted_decisions(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray
     return tuple(np.concatenate(part)[order] for part in (keys, ones, both))
 
 
-def build_tree(runs: np.ndarray, counts: np.ndarray) -> ContextTree:
-    """Mix the estimates of all depths for every decision that the runs contain."""
-    keys, log_kt, chance, ratio = [], [], [], []
-    for depth in range(DEPTH + 1):
-        short, place = np.unique(runs & _mask(depth), return_inverse=True)
-        known, one, both = _counted_decisions(short, np.bincount(place, counts, len(short)))
-        keys.append(known)
-        log_kt.append(_log_kt(both - one, one))
-        chance.append((one + 0.5) / (both + 1))
-    # From the deepest contexts up: how much better a context's own estimate is than its children's.
-    weighted = log_kt.pop()
-    for depth in range(DEPTH - 1, -1, -1):
-        parent = np.searchsorted(keys[depth], keys[depth + 1] & _mask(depth))
-        children = np.bincount(parent, weighted, len(keys[depth]))
-        own = log_kt.pop()
-        ratio.insert(0, (own - children).astype(np.float32))
-        weighted = np.logaddexp(own, children) - np.log(2)
-    # From the root down: the mix of all depths so far, and the weight left for deeper contexts.
-    mixed, settled, left = [], np.zeros(len(keys[0])), np.ones(len(keys[0]))
-    for depth in range(DEPTH + 1):
-        mixed.append(settled + left * chance[depth])
-        if depth < DEPTH:
-            own = 1 / (1 + np.exp(-np.clip(ratio[depth], -80, 80)))
-            parent = np.searchsorted(keys[depth], keys[depth + 1] & _mask(depth))
-            settled, left = (settled + left * own * chance[depth])[parent], (left * (1 - own))[parent]
-    return ContextTree(keys, mixed)
+@dataclass
+class Level:
+    """All known decisions of one depth: how often each was a one, how often it was made.
+
+    ``deeper`` is the log probability that deeper contexts give to its outcomes (None at the deepest level).
+    """
+
+    keys: np.ndarray
+    ones: np.ndarray
+    both: np.ndarray
+    deeper: np.ndarray | None = None
+
+    @property
+    def chance(self) -> np.ndarray:
+        return (self.ones + 0.5) / (self.both + 1)
+
+    def parents(self, depth: int) -> Level:
+        """The level above this one, which is at ``depth``."""
+        weighted = own = _log_kt(self.both - self.ones, self.ones)
+        if self.deeper is not None:
+            weighted = np.logaddexp(own, self.deeper) - np.log(2)
+        keys, place = np.unique(self.keys & _mask(depth - 1), return_inverse=True)
+        return Level(keys, *(np.bincount(place, x, len(keys)) for x in (self.ones, self.both, weighted)))
+
+    def own_weight(self) -> np.ndarray:
+        """How much of what is left to a context and deeper ones its own estimate gets."""
+        if self.deeper is None:
+            return np.ones(len(self.keys))
+        return 1 / (1 + np.exp(-np.clip(_log_kt(self.both - self.ones, self.ones) - self.deeper, -80, 80)))
+
+
+@dataclass
+class TreeTop:
+    """The levels down to ``TOP``, with the mix settled there and the weight left for deeper contexts."""
+
+    tree: ContextTree
+    settled: np.ndarray
+    left: np.ndarray
+
+
+def _mix(levels: list[Level], top: TreeTop | None) -> TreeTop:
+    """Mix the estimates from the first level down; ``top`` has the levels above."""
+    tree = ContextTree([*top.tree.keys], [*top.tree.chance]) if top else ContextTree([], [])
+    settled, left = (top.settled, top.left) if top else (np.zeros(1), np.ones(1))
+    for level in levels:
+        depth = len(tree.keys)
+        above = tree.keys[-1] if depth else np.zeros(1, np.int64)
+        parent = np.searchsorted(above, level.keys & _mask(depth - 1))
+        settled, left = settled[parent], left[parent]
+        tree.keys.append(level.keys)
+        tree.chance.append(settled + left * level.chance)
+        own = level.own_weight()
+        settled, left = settled + left * own * level.chance, left * (1 - own)
+    return TreeTop(tree, settled, left)
+
+
+def _levels(level: Level, depth: int, least: int) -> list[Level]:
+    """A level of this ``depth`` and those above it up to depth ``least``, the highest first."""
+    levels = [level]
+    for d in range(depth, least, -1):
+        levels.insert(0, levels[0].parents(d))
+    return levels
+
+
+def _subtrees(runs: np.ndarray, counts: np.ndarray) -> list[Level]:
+    """The levels below ``TOP`` for sorted distinct runs."""
+    return _levels(Level(*_counted_decisions(runs, counts)), DEPTH, TOP + 1)
+
+
+def build_tree(runs: np.ndarray, counts: np.ndarray, top: TreeTop | None = None) -> ContextTree:
+    """Mix the estimates of all depths for every decision that the sorted distinct runs contain.
+
+    ``top`` has the upper levels of a tree of which these runs are a part.
+    """
+    levels = _subtrees(runs, counts)
+    return _mix(levels, top or _mix(_levels(levels[0].parents(TOP + 1), TOP, 0), None)).tree
 
 
 def _tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def count_words(docs: DataFrame, text_col: str, learn: Column) -> DataFrame:
-    """Every distinct word and how often it occurs in the rows to ``learn`` from: ``word``, ``n``."""
+def _parts(texts: list[bytes]) -> Iterator[list[list[bytes]]]:
+    """The tokens of texts, some ``PART_BYTES`` of text at a time."""
+    part, size = [], 0
+    for text in texts:
+        part.append(_tokens(text))
+        size += len(text)
+        if size >= PART_BYTES:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+def _word_keys(words: Iterator[bytes]) -> np.ndarray:
+    """Hashes of words. They are negative, runs are not, so both fit in one table."""
+    return np.frombuffer(b"".join(map(xxh64_digest, words, repeat(SEED))), ">i8").astype(np.int64) | np.int64(-1 << 63)
+
+
+def count_keys(docs: DataFrame, text_col: str, learn: Column) -> DataFrame:
+    """Every distinct word and run, and how often it occurs in the rows to ``learn`` from: ``key``, ``n``."""
+
+    def counted(seen: Counter[bytes], others: set[bytes], runs: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        words = [*seen, *(others - seen.keys())]
+        every = np.concatenate(runs)
+        runs.clear()
+        every.sort()
+        first = np.flatnonzero(np.diff(every, prepend=-1))
+        n = np.diff(first, append=len(every)) * (every[first] & 1)
+        for keys, counts in ((_word_keys(words), np.array([seen[w] for w in words], np.int64)), (every[first] >> 1, n)):
+            for start in range(0, len(keys), GROUPED_RUNS):
+                end = start + GROUPED_RUNS
+                yield pa.RecordBatch.from_arrays([pa.array(keys[start:end]), pa.array(counts[start:end])], names=["key", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[bytes] = Counter()
+        others: set[bytes] = set()
+        runs: list[np.ndarray] = []
         for batch in batches:
-            seen: Counter[bytes] = Counter()
-            others: set[bytes] = set()
-            for learned, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-                (seen if learned else others).update(_tokens(text))
-            words = [*seen, *(others - seen.keys())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.binary()), pa.array([seen[w] for w in words], pa.int64())], names=["word", "n"])
-
-    return docs.select(learn, text_col).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(start, SLICE_ROWS)
+                learned, texts = [bool(x) for x in rows.column(0).to_pylist()], text_bytes(rows.column(1))
+                for flag in (True, False):
+                    for part in _parts([t for t, x in zip(texts, learned) if x == flag]):
+                        (seen if flag else others).update(chain.from_iterable(part))
+                        # The last bit tells whether a run counts.
+                        runs.append(_runs(part)[0] << 1 | flag)
+                        if sum(map(len, runs)) >= SORTED_RUNS:
+                            yield from counted(seen, others, runs)
+                            seen.clear()
+                            others.clear()
+        if runs:
+            yield from counted(seen, others, runs)
+        pa.default_memory_pool().release_unused()
+
+    return docs.select(learn, text_col).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def least_count(rows: DataFrame, most: int) -> int:
@@ -180,21 +281,73 @@ def least_count(rows: DataFrame, most: int) -> int:
     return least
 
 
-def learn_tree(words: DataFrame) -> ContextTree:
-    """Build the context tree from counted words."""
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted runs and their counts, in parts that hold whole groups of rows that come group by group."""
+    held, size = [], 0
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                run, owner = _runs(batch.column(0).to_pylist())
-                distinct, place = np.unique(run, return_inverse=True)
-                n = np.bincount(place, batch.column(1).to_numpy()[owner]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n)], names=["run", "n"])
+    def part(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(rows[0])
+        return rows[0][order], rows[1][order]
 
-    counted = reuse(words.where("n > 0").mapInArrow(runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")),
-                    "byte-runs")
-    kept = counted.where(F.col("n") >= least_count(counted, MODEL_RUNS)).toArrow()
-    return build_tree(kept.column("run").to_numpy(), kept.column("n").to_numpy())
+    for batch in batches:
+        held.append(np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()]))
+        size += batch.num_rows
+        if size >= GROUPED_RUNS:
+            rows = np.concatenate(held, axis=1)
+            ends = np.flatnonzero(np.diff(rows[0] >> 8 & _mask(TOP)))
+            cut = ends[-1] + 1 if len(ends) else 0
+            if cut:
+                yield part(rows[:, :cut])
+            held, size = [rows[:, cut:]], rows.shape[1] - cut
+    if size:
+        yield part(np.concatenate(held, axis=1))
+
+
+def score_runs(runs: DataFrame) -> DataFrame:
+    """Learn the context tree from counted runs and score them: ``key``, ``n`` and ``value``, the log10 probability.
+
+    Runs that were never counted (``n`` is 0) are scored but not learned from.
+    """
+    group = F.shiftright("key", 8).bitwiseAND(F.lit(_mask(TOP)))
+    runs = runs.repartition(group).sortWithinPartitions(group)
+
+    def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, n in _grouped(batches):
+            level = _subtrees(run[n > 0], n[n > 0])[0].parents(TOP + 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(level.keys), *(pa.array(x, pa.float64()) for x in (level.ones, level.both, level.deeper))],
+                names=["key", "ones", "both", "deeper"])
+
+    sums = runs.mapInArrow(roots, "key long, ones double, both double, deeper double").groupBy("key").agg(
+        *(F.sum(c).alias(c) for c in ("ones", "both", "deeper"))).toArrow().sort_by("key")
+    level = Level(*(sums.column(c).to_numpy() for c in ("key", "ones", "both", "deeper")))
+    top = runs.sparkSession.sparkContext.broadcast(_mix(_levels(level, TOP, 0), None))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, n in _grouped(batches):
+            tree = build_tree(run[n > 0], n[n > 0], top.value)
+            yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(n), pa.array(tree.log10(run))], names=["key", "n", "value"])
+
+    return runs.mapInArrow(score, "key long, n long, value double")
+
+
+def _slots(runs: np.ndarray) -> np.ndarray:
+    return (runs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
+def _frequent(rows: DataFrame, most: int) -> pa.Table:
+    return rows.where(F.col("n") >= least_count(rows, most)).toArrow()
+
+
+def _slot_table(frequent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Runs and their values by slot; the most frequent of those that share a slot has it."""
+    order = np.argsort(frequent.column("n").to_numpy(), kind="stable")
+    runs = frequent.column("key").to_numpy()[order]
+    keys, values, at = np.full(1 << SLOT_BITS, -1, np.int64), np.zeros(1 << SLOT_BITS), _slots(runs)
+    keys[at] = runs
+    kept = keys[at] == runs
+    values[at[kept]] = frequent.column("value").to_numpy()[order][kept]
+    return keys, values
 
 
 def score_texts(docs: DataFrame, learn: Column, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -207,42 +360,46 @@ def score_texts(docs: DataFrame, learn: Column, text_col: str = "text", keep: li
     empty table gives an empty result.
     """
     keep = [c for c in docs.columns if c != text_col] if keep is None else keep
-    counted = reuse(count_words(docs, text_col, learn), "word-counts")
-    total, distinct = counted.where("n > 0").select(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    spark = docs.sparkSession
-    tree = spark.sparkContext.broadcast(learn_tree(counted))
-
-    def score(texts: list[bytes]) -> list[pa.Array]:
-        run, owner = _runs(texts)
-        return [pa.array(np.bincount(owner, tree.value.log10(run), len(texts)))]
-
-    words = map_texts(counted.withColumn("key", F.xxhash64("word")), "word", "score double", score, ["key", "n"])
-    words = reuse(words, "word-scores")
-    frequent = words.where(F.col("n") >= least_count(words, FREQUENT_WORDS)).toArrow().sort_by("key")
-    held = spark.sparkContext.broadcast(tuple(frequent.column(c).to_numpy() for c in ("key", "n", "score")))
+    counted = reuse(count_keys(docs, text_col, learn), "word-and-run-counts")
+    total, distinct = counted.where("key < 0 and n > 0").select(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    runs = reuse(score_runs(counted.where("key >= 0")), "run-scores")
+    words = counted.where("key < 0").withColumn("value", F.log10(F.col("n") + 1.0))
+    frequent = _frequent(words, FREQUENT_WORDS).sort_by("key")
+    held = docs.sparkSession.sparkContext.broadcast((
+        frequent.column("key").to_numpy(), frequent.column("value").to_numpy(), *_slot_table(_frequent(runs, FREQUENT_RUNS))))
+
+    def rare(keys: np.ndarray, hit: np.ndarray, first: np.ndarray) -> pa.Array:
+        ends = np.append(np.cumsum(~hit) - ~hit, np.sum(~hit))[np.append(first, len(hit))]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[~hit]))
 
     def look_up(texts: list[bytes]) -> list[pa.Array]:
-        keys, n, scores = held.value
-        gain, rows, rare = np.log10(n + 1.0), [], []
-        for text in texts:
-            digests = b"".join(map(xxh64_digest, _tokens(text), repeat(SEED)))
-            tokens = np.frombuffer(digests, ">i8").astype(np.int64)
-            at = np.minimum(np.searchsorted(keys, tokens), max(0, len(keys) - 1))
-            hit = keys[at] == tokens if len(keys) else np.zeros(len(tokens), bool)
-            rows.append((len(tokens), hit.sum(), gain[at[hit]].sum(), scores[at[hit]].sum()))
-            rare.append(tokens[~hit])
-        columns = list(zip(*rows))
-        ends = np.cumsum([0, *map(len, rare)], dtype=np.int32)
-        return [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64()),
-                pa.array(columns[3], pa.float64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)))]
+        word_keys, gains, run_keys, scores = held.value
+        made = []
+        for part in _parts(texts):
+            lengths = np.array([len(tokens) for tokens in part], np.int64)
+            first, word = np.cumsum(lengths) - lengths, _word_keys(chain.from_iterable(part))
+            at = np.minimum(np.searchsorted(word_keys, word), max(0, len(word_keys) - 1))
+            hit = word_keys[at] == word if len(word_keys) else np.zeros(len(word), bool)
+            gain = np.where(hit, gains[at], 0) if len(word_keys) else np.zeros(len(word))
+            run, begin = _runs(part)
+            slot = _slots(run)
+            held_run = run_keys[slot] == run
+            made.append([
+                pa.array(lengths), pa.array(np.add.reduceat(hit.astype(np.int64), first)), pa.array(np.add.reduceat(gain, first)),
+                pa.array(np.add.reduceat(np.where(held_run, scores[slot], 0), begin)),
+                rare(word, hit, first), rare(run, held_run, begin)])
+        return [pa.concat_arrays(column) for column in zip(*made)]
 
     rows = docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*keep).alias("row"),
                        F.col(text_col).alias("text"))
-    found = reuse(map_texts(rows, "text", "n_tokens long, known long, gain double, likely double, rare array<long>",
-                            look_up), "frequent-word-scores")
-    rest = found.select("number", F.explode("rare").alias("key")).join(words, "key").groupBy("number").agg(
-        F.count(F.when(F.col("n") > 0, 1)).alias("more_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_gain"),
-        F.sum("score").alias("more_likely"))
+    found = reuse(map_texts(rows, "text", "n_tokens long, known long, gain double, likely double, rare_words array<long>, "
+                            "rare_runs array<long>", look_up), "frequent-scores")
+    is_word = F.col("key") < 0
+    rest = found.select("number", F.explode(F.concat("rare_words", "rare_runs")).alias("key")).join(
+        words.unionByName(runs), "key").groupBy("number").agg(
+        F.count(F.when(is_word & (F.col("n") > 0), 1)).alias("more_known"),
+        F.sum(F.when(is_word, F.col("value"))).alias("more_gain"),
+        F.sum(F.when(~is_word, F.col("value"))).alias("more_likely"))
 
     def both(name: str) -> Column:
         return F.col(name) + F.coalesce(F.col(f"more_{name}"), F.lit(0))

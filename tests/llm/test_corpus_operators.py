@@ -160,13 +160,24 @@ def test_likelihood(docs, rows):
 
 
 def test_context_tree_gives_probabilities():
-    run, _ = tree_weighting._runs([b"abba", b"abc", b"\xff"])
+    run, _ = tree_weighting._runs([[b"abba", b"abc", b"\xff"]])
     tree = tree_weighting.build_tree(*np.unique(run, return_counts=True))
     for context in (run[0], run[2], run[3] ^ (7 << 8)):
         every = (context >> 8 << 8) + np.arange(256)
         assert math.isclose((10 ** tree.log10(every)).sum(), 1, rel_tol=1e-6)
 
 
+def test_likelihood_learns_from_every_run(spark):
+    """Also runs seen once count, however many there are: 700,000 here."""
+    draw = random.Random(7)
+    texts = ["".join(draw.choices("abcdefghijklmnop ", k=1000)) for _ in range(700)]
+    run, first = tree_weighting._runs([[*words(t), b"\xff"] for t in texts])
+    likely = tree_weighting.build_tree(*np.unique(run, return_counts=True)).log10(run)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.score for r in tree_weighting.score_texts(table, F.lit(True)).collect()}
+    assert np.allclose([got[i] for i in range(len(texts))], np.add.reduceat(likely, first), rtol=1e-9)
+
+
 def test_text_statistics(docs, rows):
     def plain(text):
         found, lines = (text or "").split(), [x for x in (text or "").split("\n") if x.strip()]
