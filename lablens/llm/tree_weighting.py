@@ -1,10 +1,10 @@
 """Score texts with a byte model learned by context-tree weighting.
 
-Each byte of a word is coded as eight yes-no decisions. For a decision, the
-bytes before it within the word form contexts of depth 0 to ``DEPTH``, a tree. Every context
+Each byte of a text is coded as eight yes-no decisions. For a decision, the
+bytes before it form contexts of depth 0 to ``DEPTH``, a tree. Every context
 has a Krichevsky-Trofimov estimate from its counts, and the tree mixes the
 estimates of all depths, weighting a context by how well its own estimate
-explains the training words compared with those of the deeper ones. After
+explains the training texts compared with those of the deeper ones. After
 training the counts are frozen, so a decision's mixed probability is a constant
 of the deepest context that is known.
 
@@ -42,7 +42,7 @@ SLOT_BITS = 22
 #: Bytes of text coded at once, runs sorted at once, and distinct runs whose subtrees are built at once.
 PART_BYTES = 1_000_000
 SORTED_RUNS = 8_000_000
-GROUPED_RUNS = 100_000
+GROUPED_RUNS = 30_000
 #: Stands for the end of a document; no UTF-8 text holds this byte.
 END = b"\xff"
 #: Stands before a text.
@@ -53,17 +53,16 @@ SEED = 42
 def _runs(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of each text with the DEPTH bytes before it as one number, and where each text begins.
 
-    Texts are given as tokens. Contexts start at each token: a space stands before it; before that, zeros.
+    Texts are given as tokens. One space stands before each token; before the first one's, zeros.
     """
-    words = list(chain.from_iterable(texts))
-    codes = START + START.join([w if w == END else w + b" " for w in words])
-    lengths = np.array([len(w) + (w != END) for w in words], np.int64)
+    joined = [b" ".join(tokens) for tokens in texts]
+    codes = START + START.join(joined)
+    lengths = np.array([len(text) for text in joined], np.int64)
     run = np.ndarray(len(codes) - DEPTH - 1, ">i8", codes, strides=(1,)).astype(np.int64) & _mask(DEPTH)
     coded = np.ones(len(run), bool)
     gaps = np.cumsum(lengths + len(START))[:-1] - len(START)
     coded[(gaps[:, None] + np.arange(len(START))).ravel()] = False
-    first = np.cumsum([0, *map(len, texts)])[:-1]
-    return run[coded], (np.cumsum(lengths) - lengths)[first]
+    return run[coded], np.cumsum(lengths) - lengths
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of a sequence with these counts."""
@@ -236,7 +235,8 @@ def count_keys(docs: DataFrame, text_col: str, learn: Column) -> DataFrame:
         every = np.concatenate(runs)
         runs.clear()
         every.sort()
-        first = np.flatnonzero(np.diff(every, prepend=-1))
+        # Compared in place: a difference would take several times the memory.
+        first = np.append(0, np.flatnonzero(every[1:] != every[:-1]) + 1)
         n = np.diff(first, append=len(every)) * (every[first] & 1)
         for keys, counts in ((_word_keys(words), np.array([seen[w] for w in words], np.int64)), (every[first] >> 1, n)):
             for start in range(0, len(keys), GROUPED_RUNS):

@@ -178,6 +178,13 @@ def test_likelihood_learns_from_every_run(spark):
     assert np.allclose([got[i] for i in range(len(texts))], np.add.reduceat(likely, first), rtol=1e-9)
 
 
+def test_likelihood_depends_on_word_order(spark):
+    texts = ["red fox blue owl"] * 20 + ["blue fox red owl"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in tree_weighting.score_texts(table, F.col("doc_id") < 19).collect()}
+    assert got[19] > got[20] + 1
+
+
 def test_text_statistics(docs, rows):
     def plain(text):
         found, lines = (text or "").split(), [x for x in (text or "").split("\n") if x.strip()]
