@@ -20,6 +20,8 @@ THRESHOLD = 0.5
 CONTEXT_BONUS = 0.3
 #: Characters looked at before and after a span.
 CONTEXT_CHARS = 40
+#: Characters of the shortest account numbers in use (Norway).
+SHORTEST_IBAN = 15
 
 
 def _digits(found: Column) -> Column:
@@ -47,6 +49,17 @@ def mod97_valid(code: Column) -> Column:
     return rest == 1
 
 
+def _account_number(found: Column) -> Column:
+    """The longest valid account number that a span begins with, or else the span.
+
+    Capital words after a number look like more groups of it, so groups are left out from the end.
+    """
+    groups = F.split(found, " ")
+    shorter = F.transform(F.sequence(F.size(groups), F.lit(1), F.lit(-1)), lambda i: F.array_join(F.slice(groups, 1, i), " "))
+    long_enough = F.filter(shorter, lambda s: F.length(F.regexp_replace(s, " ", "")) >= SHORTEST_IBAN)
+    return F.coalesce(F.get(F.filter(long_enough, mod97_valid), F.lit(0)), found)
+
+
 def _ip_valid(found: Column) -> Column:
     return F.forall(F.split(found, r"\."), lambda p: F.coalesce(p.try_cast("bigint") <= 255, F.lit(False)))
 
@@ -64,6 +77,9 @@ class Kind:
     is the score of a span that its validator confirms. Patterns use
     possessive repeats and start only where a run of their first characters
     starts (or where the last match ended), so they read each text once.
+    A pattern that must not swallow the start of the next span looks ahead: its
+    first group is the span, and the match itself takes only ``step`` characters.
+    ``trim`` shortens a span that took in words after it.
     """
 
     name: str
@@ -72,6 +88,8 @@ class Kind:
     words: str
     valid: Callable[[Column], Column] | None = None
     hint: str | None = None
+    step: int | None = None
+    trim: Callable[[Column], Column] | None = None
 
 
 KINDS = [
@@ -82,8 +100,8 @@ KINDS = [
     Kind("card", r"[0-9](?:[ -]?[0-9])++", 0.6, "card|visa|credit|debit|payment", _card_valid),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, "phone|call|tel|mobile|fax",
          lambda s: F.length(_digits(s)).between(10, 15), "+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         0.6, "iban|account|bank|transfer", mod97_valid),
+    Kind("iban", r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9]))[A-Z]{2}[0-9]{2}",
+         0.6, "iban|account|bank|transfer", mod97_valid, step=4, trim=_account_number),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, r"\bssn\b|social security|tax", None, "-"),
 ]
 
@@ -94,19 +112,17 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
     Splitting the text at the matches gives the gaps between them; adding up
     the lengths of gaps and matches gives each match its position.
     """
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.step else 0))
     gaps = F.split(text, kind.pattern, -1)
-    empty = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,found:string,near:string>>)")
+    empty = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,found:string>>)")
 
     def step(state: Column, i: Column) -> Column:
         gap, hit = F.get(gaps, i), F.get(found, i)
         start = state["at"] + F.length(gap)
         end = start + F.length(hit)
-        near = F.lower(F.concat(F.right(gap, F.lit(CONTEXT_CHARS)), F.lit(" "),
-                                F.left(F.get(gaps, i + 1), F.lit(CONTEXT_CHARS))))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                        hit.alias("found"), near.alias("near"))
-        return F.struct(end.alias("at"), F.array_append(state["out"], span).alias("out"))
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), hit.alias("found"))
+        at = start + kind.step if kind.step else end
+        return F.struct(at.alias("at"), F.array_append(state["out"], span).alias("out"))
 
     placed = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1),
                          F.struct(F.lit(0).alias("at"), empty.alias("out")), step, lambda s: s["out"])
@@ -116,14 +132,35 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
     return F.when(some, placed).otherwise(empty)
 
 
-def _scored(spans: Column, kind: Kind) -> Column:
+def _scored(text: Column, spans: Column, kind: Kind) -> Column:
+    """The spans that their validator confirms and whose score suffices.
+
+    A context word also counts for the spans that follow in a list: each
+    passes it on to the next one within ``CONTEXT_CHARS``.
+    """
+    if kind.trim:
+        spans = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), (
+            s["start"] + F.length(kind.trim(s["found"]))).alias("end"), kind.trim(s["found"]).alias("found")))
     if kind.valid:
         spans = F.filter(spans, lambda s: kind.valid(s["found"]))
-    scored = F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"),
-        F.lit(kind.name).alias("kind"), s["found"].alias("found"),
-        F.when(s["near"].rlike(kind.words), kind.prior + CONTEXT_BONUS).otherwise(F.lit(kind.prior)).alias("score")))
-    return F.filter(scored, lambda s: s["score"] >= THRESHOLD)
+    empty = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string,found:string,score:double>>)")
+
+    def step(state: Column, s: Column) -> Column:
+        begin = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
+        near = F.lower(F.concat(text.substr(begin + 1, s["start"] - begin), F.lit(" "),
+                                text.substr(s["end"] + 1, F.lit(CONTEXT_CHARS))))
+        told = near.rlike(kind.words) | (s["start"] - state["told"] <= CONTEXT_CHARS)
+        span = F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"),
+                        F.lit(kind.name).alias("kind"), s["found"].alias("found"),
+                        F.when(told, kind.prior + CONTEXT_BONUS).otherwise(F.lit(kind.prior)).alias("score"))
+        apart = s["start"] >= state["at"]
+        return F.struct(
+            F.when(apart, s["end"]).otherwise(state["at"]).alias("at"),
+            F.when(apart & told, s["end"]).otherwise(state["told"]).alias("told"),
+            F.when(apart, F.array_append(state["out"], span)).otherwise(state["out"]).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit(-CONTEXT_CHARS - 1).alias("told"), empty.alias("out"))
+    return F.filter(F.aggregate(spans, start, step, lambda state: state["out"]), lambda s: s["score"] >= THRESHOLD)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -138,8 +175,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     text = F.coalesce(F.col("_text"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"))
-    rows = rows.select("doc_id", *(_spans(text, k, i).alias(k.name) for i, k in enumerate(KINDS)))
-    return rows.select("doc_id", F.array_sort(F.concat(*(_scored(F.col(k.name), k) for k in KINDS))).alias("findings"))
+    rows = rows.select("doc_id", text.alias("_text"), *(_spans(text, k, i).alias(k.name) for i, k in enumerate(KINDS)))
+    return rows.select("doc_id", F.array_sort(F.concat(*(_scored(F.col("_text"), F.col(k.name), k) for k in KINDS))).alias("findings"))
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

@@ -65,3 +65,14 @@ def test_checksum_and_context_kinds(spark):
     assert ("iban", "GB82 WEST 1234 5698 7654 32") in found[12]
     assert not any(f == "GB83 WEST 1234 5698 7654 32" for _, f in found[12])
     assert found[13] == [("ssn", "123-45-6789")] and found[14] == []
+
+
+def test_lists_and_neighbouring_words(spark):
+    # Made-up numbers; the account numbers are the usual public examples.
+    several = [f"{n}-45-6789" for n in range(123, 131)]
+    texts = ["SSN 123-45-6789, 987-65-4321", "SSN " + ", ".join(several), "AT611904300234573201 BIC", "AT611904300234573201 BANK BIC",
+             "AT61 1904 3002 3457 3201 DE89 3704 0044 0532 0130 00"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [f.found for f in r.findings if f.kind in ("ssn", "iban")] for r in find_personal_data(docs).collect()}
+    assert found == {0: ["123-45-6789", "987-65-4321"], 1: several, 2: ["AT611904300234573201"], 3: ["AT611904300234573201"],
+                     4: ["AT61 1904 3002 3457 3201", "DE89 3704 0044 0532 0130 00"]}
