@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,10 @@ THRESHOLD = 0.5
 CONTEXT_BONUS = 0.3
 #: Characters looked at before and after a span.
 CONTEXT_CHARS = 40
+#: Texts are cut into pieces of so many characters, so that reading near a position doesn't start at the text's beginning.
+PIECE_CHARS = 256
+#: Findings that are gathered before they are added to the rest.
+BLOCK_ITEMS = 128
 #: Characters of the shortest account numbers in use (Norway).
 SHORTEST_IBAN = 15
 
@@ -106,61 +112,95 @@ KINDS = [
 ]
 
 
-def _spans(text: Column, kind: Kind, rank: int) -> Column:
-    """Confirmed spans of one kind, in text order.
+def _gather(items: str, start: dict[str, int], out_type: str, step: Callable[[Column, Column], tuple[dict, Column]]) -> Column:
+    """Walk over an array column with a running state and gather what each adds: ``step`` gives the new state and an array.
 
-    Splitting the text at the matches gives the gaps between them; adding up
-    the lengths of gaps and matches gives each match its position.
+    Appending copies an array, so items are walked in blocks and only whole
+    blocks are appended to the result: its cost stays in line with its length.
     """
+    def state(values: dict, out: Column) -> Column:
+        return F.struct(*(v.alias(k) for k, v in values.items()), out.alias("out"))
+
+    def one(now: Column, item: Column) -> Column:
+        values, added = step(now, item)
+        return state(values, F.concat(now["out"], added))
+
+    def block(now: Column, some: Column) -> Column:
+        kept = {k: now[k] for k in start}
+        return F.aggregate(some, state(kept, F.expr(f"cast(array() as {out_type})")), one, lambda end: state(
+            {k: end[k] for k in start}, F.array_append(now["out"], end["out"])))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK_ITEMS).cast("int")),
+                         lambda i: F.slice(items, i * BLOCK_ITEMS + 1, BLOCK_ITEMS))
+    begin = state({k: F.lit(v) for k, v in start.items()}, F.expr(f"cast(array() as array<{out_type}>)"))
+    return F.flatten(F.aggregate(blocks, begin, block, lambda end: end["out"]))
+
+
+def _matches(text: Column, kind: Kind) -> Column:
+    """Each match of a kind's pattern with the text between it and the match before."""
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.step else 0))
-    gaps = F.split(text, kind.pattern, -1)
-    empty = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,found:string>>)")
-
-    def step(state: Column, i: Column) -> Column:
-        gap, hit = F.get(gaps, i), F.get(found, i)
-        start = state["at"] + F.length(gap)
-        end = start + F.length(hit)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), hit.alias("found"))
-        at = start + kind.step if kind.step else end
-        return F.struct(at.alias("at"), F.array_append(state["out"], span).alias("out"))
-
-    placed = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1),
-                         F.struct(F.lit(0).alias("at"), empty.alias("out")), step, lambda s: s["out"])
+    pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), found.alias("hit"))
     some = F.size(found) > 0
     if kind.hint:
         some = F.contains(text, F.lit(kind.hint)) & some
-    return F.when(some, placed).otherwise(empty)
+    return F.when(some, F.filter(pairs, lambda pair: pair["hit"].isNotNull())).otherwise(
+        F.expr("cast(array() as array<struct<gap:string,hit:string>>)"))
 
 
-def _scored(text: Column, spans: Column, kind: Kind) -> Column:
-    """The spans that their validator confirms and whose score suffices.
+def _spans(matches: str, kind: Kind, rank: int) -> Column:
+    """The matches as spans: adding up the lengths of gaps and matches gives each its position."""
 
-    A context word also counts for the spans that follow in a list: each
-    passes it on to the next one within ``CONTEXT_CHARS``.
-    """
+    def step(state: Column, pair: Column) -> tuple[dict, Column]:
+        start = state["at"] + F.length(pair["gap"])
+        end = start + F.length(pair["hit"])
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), pair["hit"].alias("found"))
+        return {"at": start + kind.step if kind.step else end}, F.array(span)
+
+    return _gather(matches, {"at": 0}, "array<struct<start:int,rank:int,end:int,found:string>>", step)
+
+
+def _near(pieces: Column, start: Column, end: Column) -> Column:
+    """The characters within ``CONTEXT_CHARS`` of a span, in lower case."""
+    begin = F.greatest(start - CONTEXT_CHARS, F.lit(0))
+
+    def read(at: Column, chars: Column) -> Column:
+        first = F.floor(at / PIECE_CHARS).cast("int")
+        both = F.concat(F.coalesce(F.get(pieces, first), F.lit("")), F.coalesce(F.get(pieces, first + 1), F.lit("")))
+        return both.substr(at - first * PIECE_CHARS + 1, chars)
+
+    return F.lower(F.concat(read(begin, start - begin), F.lit(" "), read(end, F.lit(CONTEXT_CHARS))))
+
+
+def _confirmed(pieces: Column, spans: Column, kind: Kind) -> Column:
+    """The spans that their validator confirms, each with whether a context word is near."""
     if kind.trim:
         spans = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), (
             s["start"] + F.length(kind.trim(s["found"]))).alias("end"), kind.trim(s["found"]).alias("found")))
     if kind.valid:
         spans = F.filter(spans, lambda s: kind.valid(s["found"]))
-    empty = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string,found:string,score:double>>)")
+    return F.transform(spans, lambda s: F.struct(s.alias("at"), _near(pieces, s["start"], s["end"]).rlike(kind.words).alias("word")))
 
-    def step(state: Column, s: Column) -> Column:
-        begin = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.lower(F.concat(text.substr(begin + 1, s["start"] - begin), F.lit(" "),
-                                text.substr(s["end"] + 1, F.lit(CONTEXT_CHARS))))
-        told = near.rlike(kind.words) | (s["start"] - state["told"] <= CONTEXT_CHARS)
+
+def _scored(confirmed: str, kind: Kind) -> Column:
+    """The spans whose score suffices.
+
+    A context word also counts for the spans that follow in a list: each
+    passes it on to the next one within ``CONTEXT_CHARS``.
+    """
+
+    def step(state: Column, item: Column) -> tuple[dict, Column]:
+        s = item["at"]
+        apart = s["start"] >= state["at"]
+        told = item["word"] | (s["start"] - state["told"] <= CONTEXT_CHARS)
         span = F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"),
                         F.lit(kind.name).alias("kind"), s["found"].alias("found"),
                         F.when(told, kind.prior + CONTEXT_BONUS).otherwise(F.lit(kind.prior)).alias("score"))
-        apart = s["start"] >= state["at"]
-        return F.struct(
-            F.when(apart, s["end"]).otherwise(state["at"]).alias("at"),
-            F.when(apart & told, s["end"]).otherwise(state["told"]).alias("told"),
-            F.when(apart, F.array_append(state["out"], span)).otherwise(state["out"]).alias("out"))
+        return ({"at": F.when(apart, s["end"]).otherwise(state["at"]),
+                 "told": F.when(apart & told, s["end"]).otherwise(state["told"])},
+                F.filter(F.array(span), lambda made: apart & (made["score"] >= THRESHOLD)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(-CONTEXT_CHARS - 1).alias("told"), empty.alias("out"))
-    return F.filter(F.aggregate(spans, start, step, lambda state: state["out"]), lambda s: s["score"] >= THRESHOLD)
+    return _gather(confirmed, {"at": 0, "told": -CONTEXT_CHARS - 1},
+                   "array<struct<start:int,rank:int,end:int,kind:string,found:string,score:double>>", step)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,10 +213,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts have no findings; repeated rows stay repeated; other columns are
     ignored; an empty table gives an empty result.
     """
-    text = F.coalesce(F.col("_text"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"))
-    rows = rows.select("doc_id", text.alias("_text"), *(_spans(text, k, i).alias(k.name) for i, k in enumerate(KINDS)))
-    return rows.select("doc_id", F.array_sort(F.concat(*(_scored(F.col("_text"), F.col(k.name), k) for k in KINDS))).alias("findings"))
+    names = [k.name for k in KINDS]
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    rows = rows.select("doc_id", "_text", *(_matches(F.col("_text"), k).alias(k.name) for k in KINDS))
+    pieces = F.regexp_extract_all("_text", F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+    rows = rows.select("doc_id", F.when(reduce(or_, (F.size(k) > 0 for k in names)), pieces).alias("_pieces"),
+                       *(_spans(k.name, k, i).alias(k.name) for i, k in enumerate(KINDS)))
+    rows = rows.select("doc_id", *(_confirmed(F.col("_pieces"), F.col(k.name), k).alias(k.name) for k in KINDS))
+    rows = rows.select("doc_id", *(_scored(k.name, k).alias(k.name) for k in KINDS))
+    return rows.select("doc_id", F.array_sort(F.concat(*names)).alias("findings"))
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

@@ -76,3 +76,11 @@ def test_lists_and_neighbouring_words(spark):
     found = {r.doc_id: [f.found for f in r.findings if f.kind in ("ssn", "iban")] for r in find_personal_data(docs).collect()}
     assert found == {0: ["123-45-6789", "987-65-4321"], 1: several, 2: ["AT611904300234573201"], 3: ["AT611904300234573201"],
                      4: ["AT61 1904 3002 3457 3201", "DE89 3704 0044 0532 0130 00"]}
+
+
+def test_many_findings_in_one_text(spark):
+    # Made-up addresses. The time grows with the text, not with its square.
+    text = " ".join(f"user{i}@mail.example.com wrote," for i in range(50000))
+    report = personal_data_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    want = hashlib.sha256(",".join(plain(text)).encode()).hexdigest()
+    assert (report.n_email, report.base_sha256) == (50000, want)
