@@ -21,6 +21,7 @@ from lablens.llm import (
     source_mixing,
     token_files,
     tree_weighting,
+    vector_search,
     web_archives,
 )
 from lablens.llm.texts import fold
@@ -103,3 +104,8 @@ def score_likelihood(spark: SparkSession, location: str) -> DataFrame:
     """Log probability of every document under a byte model learned from six sevenths of them."""
     docs = _table(spark, location, "documents").withColumn("held_out", fold(F.col("doc_id"), 7) == 2)
     return tree_weighting.score_texts(docs, ~F.col("held_out"), keep=["doc_id", "held_out"])
+
+
+def search_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 highest-scoring rows for each twentieth embedding, among all others."""
+    return vector_search.top_scores(_table(spark, location, "embeddings"), F.col("vec_id") % 20 == 0)
