@@ -2,10 +2,10 @@
 
 Comparing every word with every other is quadratic. Instead, letters are
 hashed to a few symbols, which turns words into short strings over a small
-alphabet. Two words at one edit have reduced strings at one edit or none, so each
-word's reduced string is written out with everything at one edit from it
-and joined with the reduced strings of all words. The join checks the words
-themselves, so only true neighbours leave it.
+alphabet. Two words at one edit have reduced strings at one edit or none, so the
+neighbourhood of each word's reduced string is written out and joined with the
+reduced strings of all words. The join checks the words themselves, so only
+true neighbours leave it.
 """
 
 from __future__ import annotations
@@ -33,32 +33,38 @@ def reduced(word: Column) -> Column:
     return F.array_join(symbol, "")
 
 
-def one_edit(text: Column) -> Column:
-    """``text`` and all strings over ``SYMBOLS`` at one insertion, deletion or replacement from it."""
-    symbols = F.lit(list(SYMBOLS))
+def later_edits(text: Column) -> Column:
+    """The strings over ``SYMBOLS`` at one edit from ``text`` that are shorter, or have a later symbol in one place.
+
+    Of two strings at one edit exactly one is in the other's list, so insertions
+    and earlier symbols needn't be written out.
+    """
     left = lambda i: F.substring(text, F.lit(1), i)
     right = lambda i: F.substring(text, i + 1, F.length(text))
-    places = F.sequence(F.lit(0), F.length(text))
-    inserted = F.flatten(F.transform(places, lambda i: F.transform(symbols, lambda s: F.concat(left(i), s, right(i)))))
-    replaced = F.flatten(F.transform(places, lambda i: F.transform(symbols, lambda s: F.concat(left(i), s, right(i + 1)))))
+    places = F.sequence(F.lit(0), F.length(text) - 1)
+    later = lambda i: F.filter(F.lit(list(SYMBOLS)), lambda s: s > F.substring(text, i + 1, F.lit(1)))
+    replaced = F.flatten(F.transform(places, lambda i: F.transform(later(i), lambda s: F.concat(left(i), s, right(i + 1)))))
     deleted = F.transform(places, lambda i: F.concat(left(i), right(i + 1)))
-    return F.array_distinct(F.concat(F.array(text), inserted, replaced, deleted))
+    return F.array_distinct(F.concat(replaced, deleted))
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
-    """(word, n, near, near_n): all ordered pairs of distinct words at exactly one edit."""
-    keyed = reuse(words.select("word", "n", F.length("word").alias("letters")), "word-lengths")
-
+    """(word, near): all ordered pairs of distinct words at exactly one edit."""
     def matched(left: DataFrame, right: DataFrame) -> DataFrame:
-        right = right.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("letters").alias("near_letters"), "key")
-        return left.join(right, "key").where((F.levenshtein("word", "near", 1) == 1)).drop("key")
+        others = right.select(F.col("word").alias("near"), "key")
+        return left.join(others, "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "near")
 
-    short = keyed.where(F.col("letters") <= LONGEST).withColumn("key", reduced(F.col("word")))
-    pairs = matched(short.withColumn("key", F.explode(one_edit(F.col("key")))), short)
+    letters, once = F.length("word"), F.col("word") < F.col("near")
+    short = reuse(words.where(letters <= LONGEST).select("word", reduced(F.col("word")).alias("text")), "reduced-words")
+    hashed = short.select("word", F.xxhash64("text").alias("key"))
+    edited = short.select("word", F.explode(later_edits(F.col("text"))).alias("text")).select("word", F.xxhash64("text").alias("key"))
     ends = F.array(F.concat(F.lit("^"), F.substring("word", 1, END_LETTERS)), F.concat(F.lit("$"), F.substring("word", -END_LETTERS, END_LETTERS)))
-    long = keyed.where(F.col("letters") >= LONGEST).withColumn("key", F.explode(ends))
-    long_pairs = matched(long, long).where(F.greatest("letters", "near_letters") > LONGEST).distinct()
-    return pairs.union(long_pairs).select("word", "n", "near", "near_n")
+    long = words.where(letters >= LONGEST).select("word", F.explode(ends).alias("key"))
+    some_long = F.greatest(letters, F.length("near")) > LONGEST
+    found = matched(edited, hashed).union(matched(hashed, hashed).where(once)).union(
+        matched(long, long).where(once & some_long).distinct())
+    both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
+    return found.select(F.inline(both))
 
 
 def count_words(docs: DataFrame, text_col: str = "text", min_letters: int = 5, min_count: int = 3) -> DataFrame:
@@ -83,7 +89,7 @@ def group_spellings(docs: DataFrame, text_col: str = "text", min_letters: int =
     gives an empty result.
     """
     words = reuse(count_words(docs, text_col, min_letters, min_count), "words")
-    near = near_pairs(words)
+    near = near_pairs(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("minus"), "near")).alias("best"))
     common = -F.col("best.minus") >= ratio * F.col("n")
     formed = reuse(words.join(best, "word", "left").select(
