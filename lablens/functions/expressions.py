@@ -28,6 +28,16 @@ def fallback(own: str | Column, other: str | Column) -> Column:
     return F.coalesce(_col(own), _col(other))
 
 
+def finite(value: str | Column) -> Column:
+    """The value, or NULL if it is NaN or infinite."""
+    return F.when(F.abs(_col(value)) < float("inf"), _col(value))
+
+
+def ascii_upper(text: str | Column) -> Column:
+    """The text with a to z as A to Z; other letters stay, so its length does too."""
+    return F.translate(_col(text), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
 def by_lineage(link: str | Column, own: str | Column, parent: str | Column) -> Column:
     """The own value when there is no parent link, else the parent's (even NULL)."""
     return F.when(_col(link).isNull(), _col(own)).otherwise(_col(parent))

@@ -10,6 +10,8 @@ data never passes through the driver, which only reads one count per round.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,3 +101,46 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
         if stepped.where("changed").isEmpty():
             break
     return labels.select("node", F.col("label").alias("component"))
+
+
+def nodes_on_cycles(links: DataFrame) -> DataFrame:
+    """The column ``id`` of nodes that are their own descendant.
+
+    ``links`` (``id``, ``parent``) holds only nodes whose chain of parents never ends.
+    The nodes that longer and longer steps lead to become fewer until only cycles are left.
+    """
+    state, before = cut_lineage(links.select("id", F.col("parent").alias("ptr"))), -1
+    while (left := state.select("ptr").distinct().count()) != before:
+        target = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("_next"))
+        before, state = left, cut_lineage(state.join(target, "ptr").select("id", F.col("_next").alias("ptr")))
+    return state.select(F.col("ptr").alias("id")).distinct()
+
+
+def subtree_totals(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Add up values over every node and all its descendants.
+
+    ``nodes`` has one row per node: ``id``, ``parent`` (NULL or another node's id) and the
+    columns ``sums``. Returns ``id``, the sums and ``height``, the links to the
+    farthest descendant. Nodes on a cycle are left out.
+
+    Each round looks twice as far up as the one before: a node adds what the nodes that far
+    below it have gathered, so a tree of height h takes about log2(h) rounds.
+    """
+    state = cut_lineage(nodes.select("id", F.col("parent").alias("ptr"), *sums, F.lit(0).alias("height")))
+    reach, active = 1, state.where("ptr is not null").count()
+    while active:
+        below = reuse(state.where("ptr is not null").groupBy(F.col("ptr").alias("id")).agg(
+            *(F.sum(c).alias(f"_{c}") for c in sums), (F.max("height") + reach).alias("_height")), "gathered-below")
+        target = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("_next"))
+        added = (F.when(F.col(f"_{c}").isNull(), F.col(c)).otherwise(F.coalesce(c, F.lit(0)) + F.col(f"_{c}")).alias(c) for c in sums)
+        state = cut_lineage(state.join(below, "id", "left").join(target, "ptr", "left").select(
+            "id", F.col("_next").alias("ptr"), *added, F.greatest("height", "_height").alias("height")))
+        reach, before, active = 2 * reach, active, state.where("ptr is not null").count()
+        if active == before:
+            # No chain ended, so all that are left run into cycles: cut those out and start again.
+            endless = state.where("ptr is not null").select("id")
+            loops = reuse(nodes_on_cycles(nodes.select("id", "parent").join(endless, "id", "left_semi")), "cycles")
+            parents = loops.select(F.col("id").alias("parent"), F.lit(True).alias("_loop"))
+            return subtree_totals(nodes.join(loops, "id", "left_anti").join(parents, "parent", "left").withColumn(
+                "parent", F.when(F.col("_loop").isNull(), F.col("parent"))), sums)
+    return state.select("id", *sums, "height")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from lablens.functions.expressions import finite
 from lablens.functions.predicates import is_false
 from lablens.operators.joins import union_all
 from lablens.plans.qc import curated_lots
@@ -51,12 +52,7 @@ def _double_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema if isinstance(f.dataType, DoubleType)]
 
 
-def _finite(value: str) -> Column:
-    """The value, or NULL if it is NaN or infinite."""
-    return F.when(F.abs(F.col(value)) < float("inf"), F.col(value))
-
-
-def _by_measure(df: DataFrame, *keep: Column) -> DataFrame:
+def values_by_measure(df: DataFrame, *keep: Column) -> DataFrame:
     """One row per distinct row and present double column: ``keep``, ``measure`` and ``value``."""
     doubles = _double_columns(df)
     # Grouping turns -0.0 into 0.0, so the stored values are carried along.
@@ -74,7 +70,7 @@ def results_long(tables: Tables) -> DataFrame:
     parts = []
     for name, sample in RESULT_TABLES.items():
         df = tables[name]
-        parts.append(_by_measure(
+        parts.append(values_by_measure(
             df, F.col(sample).alias("sample"), F.lit(name).alias("source"),
             column(df, {"hplc_peak": "assay_type", "ce_peak": "gel_types"}.get(name, ""), "string").alias("kind"),
             column(df, "peak_number", "int").alias("peak"),
@@ -170,7 +166,7 @@ def cdr_liabilities(entity: DataFrame, variable_chain: DataFrame) -> DataFrame:
 def purity_drift(hplc_peak: DataFrame) -> DataFrame:
     """Trend of each sample's SEC main peak over its measuring dates, for samples with two dates or more."""
     sec = hplc_peak.where(F.col("assay_type") == "SEC").select(
-        "sample", F.col("acquired_at").cast("date").alias("date"), _finite("percent_area").alias("purity"))
+        "sample", F.col("acquired_at").cast("date").alias("date"), finite("percent_area").alias("purity"))
     daily = sec.where(F.col("purity").isNotNull() & F.col("date").isNotNull()).groupBy("sample", "date").agg(
         F.max("purity").alias("purity"))
     return daily.groupBy("sample").agg(
@@ -187,8 +183,8 @@ def repeatability(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per measure, how far replicate results of one lot differ (pooled standard deviation)."""
     names = [(t, c) for t in REPLICATE_TABLES for c in _double_columns(tables[t])]
     values = union_all([
-        _by_measure(tables[t], F.lit(t).alias("table_name"), F.col(RESULT_TABLES[t]).alias("sample"))
-        for t in REPLICATE_TABLES]).withColumn("value", _finite("value")).where(F.col("value").isNotNull())
+        values_by_measure(tables[t], F.lit(t).alias("table_name"), F.col(RESULT_TABLES[t]).alias("sample"))
+        for t in REPLICATE_TABLES]).withColumn("value", finite("value")).where(F.col("value").isNotNull())
     lots = values.where(F.col("sample").isNotNull()).groupBy("table_name", "measure", "sample").agg(
         F.count(F.lit(1)).alias("n"),
         (F.min("value") != F.max("value")).alias("differs"),

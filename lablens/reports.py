@@ -16,7 +16,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from lablens.functions import labels
-from lablens.plans import audits, cohort, composition, developability, graphs, operations, qc, sequences, trends
+from lablens.plans import (
+    audits,
+    cohort,
+    composition,
+    developability,
+    graphs,
+    injections,
+    lots,
+    molecules,
+    operations,
+    qc,
+    sequences,
+    trends,
+)
 from lablens.plans.cohort import DEFAULT_MW_TARGET, DEFAULT_RECENT_DAYS
 from lablens.session import scratch_path
 from lablens.sources import id_lists
@@ -421,6 +434,41 @@ def assay_repeatability(spark: SparkSession, location: str) -> DataFrame:
     return developability.repeatability(spark, tables_from(spark, location))
 
 
+# --- injections, lots and molecules compared --------------------------------------
+
+def purity_vs_reference_standard(spark: SparkSession, location: str,
+                                 reference: str = injections.REFERENCE_STANDARD) -> DataFrame:
+    return injections.purity_vs_reference(load(spark, location, "hplc_peak"), reference)
+
+
+def new_peaks_in_storage(spark: SparkSession, location: str, tolerance: float = injections.RETENTION_TOLERANCE) -> DataFrame:
+    return injections.new_peaks(load(spark, location, "hplc_peak"), tolerance)
+
+
+def purification_recovery(spark: SparkSession, location: str) -> DataFrame:
+    return lots.purification_recovery(load(spark, location, "final_product"), load(spark, location, "product_results"))
+
+
+def qc_summary_cube(spark: SparkSession, location: str) -> DataFrame:
+    return lots.qc_summary_cube(tables_from(spark, location))
+
+
+def assay_correlations(spark: SparkSession, location: str) -> DataFrame:
+    return lots.assay_correlations(tables_from(spark, location))
+
+
+def binder_target_conflicts(spark: SparkSession, location: str, max_edits: int = 2) -> DataFrame:
+    return molecules.binder_target_conflicts(load(spark, location, "entity"), load(spark, location, "variable_chain"), max_edits)
+
+
+def cdr_placement_audit(spark: SparkSession, location: str) -> DataFrame:
+    return molecules.cdr_placement(load(spark, location, "variable_chain"))
+
+
+def repeated_molecules(spark: SparkSession, location: str) -> DataFrame:
+    return molecules.repeated_molecules(load(spark, location, "source_process"), load(spark, location, "expression_dna"))
+
+
 # --- lab operations and models --------------------------------------------------------
 
 def purification_step_gain(spark: SparkSession, location: str) -> DataFrame:

@@ -5,6 +5,9 @@ from lablens.plans import audits_sql as A
 from lablens.plans import cohort_sql as CO
 from lablens.plans import composition_sql as C
 from lablens.plans import developability_sql as D
+from lablens.plans import injections_sql as I
+from lablens.plans import lots_sql as L
+from lablens.plans import molecules_sql as M
 from lablens.plans import operations_sql as OP
 from lablens.plans import qc_sql as Q
 from lablens.plans import sequences_sql as S
@@ -79,5 +82,12 @@ CASES = [
     ("cdr_liability_scan", r.cdr_liability_scan, D.CDR_LIABILITY_SCAN_SQL, None),
     ("lot_purity_drift", r.lot_purity_drift, D.LOT_PURITY_DRIFT_SQL, None),
     ("assay_repeatability", r.assay_repeatability, D.ASSAY_REPEATABILITY_SQL, None),
+    ("purity_vs_reference_standard", r.purity_vs_reference_standard, I.PURITY_VS_REFERENCE_SQL, None),
+    ("new_peaks_in_storage", r.new_peaks_in_storage, I.NEW_PEAKS_SQL, None),
+    ("purification_recovery", r.purification_recovery, L.PURIFICATION_RECOVERY_SQL, None),
+    ("assay_correlations", r.assay_correlations, L.ASSAY_CORRELATIONS_SQL, None),
+    ("repeated_molecules", r.repeated_molecules, M.REPEATED_MOLECULES_SQL, None),
+    ("binder_target_conflicts", r.binder_target_conflicts, M.BINDER_TARGET_CONFLICTS_SQL, None),
+    ("cdr_placement_audit", r.cdr_placement_audit, M.CDR_PLACEMENT_SQL, None),
     ("heavy_hitter_samples", r.heavy_hitter_samples, A.HEAVY_HITTER_SAMPLES_SQL, None),
 ]
