@@ -34,6 +34,7 @@ from lablens.plans.cohort import DEFAULT_MW_TARGET, DEFAULT_RECENT_DAYS
 from lablens.session import scratch_path
 from lablens.sources import id_lists
 from lablens.sources.lab_tables import load, load_audit, tables_from
+from lablens.sources.stored_tables import merge_report
 
 # As-of instant used when a recency filter is run without one: the end of
 # the exported history, so repeated runs give the same cohort.
@@ -369,6 +370,14 @@ def hourly_injection_counts_stream(spark: SparkSession, location: str, folder: s
     return run_hourly_injection_counts(spark, location, paths, max_files_per_trigger)
 
 
+def overdue_lots_stream(spark: SparkSession, location: str, folder: str | None = None, days: int = 30,
+                        as_of: dt.datetime = dt.datetime(2026, 1, 1), max_files_per_trigger: int | None = None) -> DataFrame:
+    from lablens.streaming.jobs import run_overdue_lots
+
+    paths = _stream_paths(spark, "overdue_lots_stream", folder)
+    return run_overdue_lots(spark, location, paths, days, as_of, max_files_per_trigger)
+
+
 # --- stored reports kept current ------------------------------------------------
 
 def qc_dashboard_upsert(spark: SparkSession, location: str, store: str | None = None,
@@ -376,25 +385,16 @@ def qc_dashboard_upsert(spark: SparkSession, location: str, store: str | None =
     """Merge the current QC dashboard into the stored one by source_batch_id.
 
     Batches that left the cohort (or whose newest lot was archived) lose
-    their row; batches whose row is unchanged keep the stored row. Returns
-    the stored table after the merge.
+    their row; unchanged rows are not written again. Returns the stored table.
     """
-    from lablens.sources.stored_tables import SnapshotTable
-
     fresh = qc.qc_dashboard(tables_from(spark, location), mw_target, sort=False)
-    table = SnapshotTable(spark, store or scratch_path(spark, "qc_dashboard_store"), fresh.schema,
-                          ["source_batch_id"])
-    return table.merge(fresh)
+    return merge_report(fresh, store or scratch_path(spark, "qc_dashboard_store"), ["source_batch_id"])
 
 
 def cdr_report_upsert(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     """Merge the current CDR report (all active entities) into the stored one by entity id."""
-    from lablens.sources.stored_tables import SnapshotTable
-
-    fresh = sequences.cdr_report(load(spark, location, "entity"), load(spark, location, "variable_chain"),
-                                 None, sort=False)
-    table = SnapshotTable(spark, store or scratch_path(spark, "cdr_report_store"), fresh.schema, ["entity_id"])
-    return table.merge(fresh)
+    fresh = sequences.cdr_report(load(spark, location, "entity"), load(spark, location, "variable_chain"), None, sort=False)
+    return merge_report(fresh, store or scratch_path(spark, "cdr_report_store"), ["entity_id"])
 
 
 # --- developability ---------------------------------------------------------------

@@ -15,6 +15,7 @@ number of keys, not with the number of rows, and lives in RocksDB.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,7 +105,7 @@ SEC_MAIN_PEAK_SCHEMA = StructType([
 
 
 def run_sec_main_peak(spark: SparkSession, source: str, paths: StreamPaths,
-                      max_files_per_trigger: int | None = None, compact_every: int = 50) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Each sample's SEC main peak, kept current as peaks arrive.
 
     The streaming query is the batch definition (``main_peak``) applied to
@@ -112,20 +113,20 @@ def run_sec_main_peak(spark: SparkSession, source: str, paths: StreamPaths,
     struct per sample. Duplicates cannot change a maximum; late peaks can.
     """
     peaks = export_stream(spark, source, "hplc_peak", max_files_per_trigger)
-    sink = KeyedLog(paths.output, SEC_MAIN_PEAK_SCHEMA, ["sample"], compact_every)
+    sink = KeyedLog(paths.output, SEC_MAIN_PEAK_SCHEMA, ["sample"])
     _run(main_peak(peaks, "SEC"), sink, paths, "update", "sec_main_peak")
     return sink.table(spark)
 
 
 def run_latest_results(spark: SparkSession, source: str, paths: StreamPaths,
-                       max_files_per_trigger: int | None = None, compact_every: int = 50) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The newest product result row per lot, kept current as results arrive.
 
     A late row with an earlier ``created_at`` loses the grouped maximum and
     never replaces a newer row; the whole winning row is kept together.
     """
     results = export_stream(spark, source, "product_results", max_files_per_trigger)
-    sink = KeyedLog(paths.output, SCHEMAS["product_results"], ["final_product_id"], compact_every)
+    sink = KeyedLog(paths.output, SCHEMAS["product_results"], ["final_product_id"])
     _run(_newest_result(results), sink, paths, "update", "latest_results")
     return sink.table(spark)
 
@@ -147,12 +148,57 @@ HOURLY_SCHEMA = StructType([
 
 
 def run_hourly_injection_counts(spark: SparkSession, source: str, paths: StreamPaths,
-                                max_files_per_trigger: int | None = None, compact_every: int = 50) -> DataFrame:
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Peak rows per (hour of acquisition, assay type as stored), late rows included."""
     peaks = export_stream(spark, source, "hplc_peak", max_files_per_trigger)
     hour = F.expr(
         "acquired_at - make_dt_interval(0, 0, minute(acquired_at), extract(second from acquired_at))")
     counts = peaks.groupBy(hour.alias("hour"), F.col("assay_type")).agg(F.count(F.lit(1)).alias("rows"))
-    sink = KeyedLog(paths.output, HOURLY_SCHEMA, ["hour", "assay_type"], compact_every)
+    sink = KeyedLog(paths.output, HOURLY_SCHEMA, ["hour", "assay_type"])
     _run(counts, sink, paths, "update", "hourly_injection_counts")
     return sink.table(spark)
+
+
+# --- overdue lots -----------------------------------------------------------------
+
+#: The tables that hold results, with the columns naming the lot and the time.
+RESULT_TIMES = {
+    "product_results": ("final_product_id", "created_at"),
+    "stability": ("sample_id", "created_at"),
+    "polyreactivity": ("final_product_id", "created_at"),
+    "ac_sins": ("final_product_id", "created_at"),
+    "ce_peak": ("sample", "created_at"),
+    "hplc_peak": ("sample", "acquired_at"),
+}
+FIRST_RESULT_SCHEMA = StructType([
+    StructField("final_product_id", SCHEMAS["final_product"]["id"].dataType),
+    StructField("source_batch_id", SCHEMAS["final_product"]["source_batch_id"].dataType),
+    StructField("registered_at", TimestampNTZType()),
+    StructField("first_result_at", TimestampNTZType()),
+])
+
+
+def run_overdue_lots(spark: SparkSession, source: str, paths: StreamPaths, days: int, as_of: dt.datetime,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lots that nobody measured within ``days`` of their registration, as far as due by ``as_of``.
+
+    Registrations and results of all assays form one stream. Its state is one
+    row per lot: the registration and the earliest result. A result that
+    arrives late lowers that time and so takes its lot off the list; nothing expires.
+    """
+    lots = export_stream(spark, source, "final_product", max_files_per_trigger)
+    curated = lots.where("archived = false and created_at is not null").select(
+        F.col("id").alias("final_product_id"), F.struct(F.col("created_at").alias("at"), "source_batch_id").alias("registered"),
+        F.lit(None).cast(TimestampNTZType()).alias("result_at"))
+    for table, (sample, at) in RESULT_TIMES.items():
+        results = export_stream(spark, source, table, max_files_per_trigger)
+        curated = curated.unionAll(results.select(
+            sample, F.lit(None).cast(curated.schema["registered"].dataType), F.col(at).cast(TimestampNTZType())))
+    known = curated.groupBy("final_product_id").agg(F.max("registered").alias("registered"), F.min("result_at").alias("first_result_at"))
+    sink = KeyedLog(paths.output, FIRST_RESULT_SCHEMA, ["final_product_id"])
+    _run(known.select("final_product_id", "registered.source_batch_id", F.col("registered.at").alias("registered_at"), "first_result_at"),
+         sink, paths, "update", "overdue_lots")
+    due = F.col("registered_at") + F.lit(dt.timedelta(days=days))
+    unmeasured = F.col("first_result_at").isNull() | (F.col("first_result_at") > F.col("due_at"))
+    return sink.table(spark).withColumn("due_at", due).where((F.col("due_at") <= F.lit(as_of).cast(TimestampNTZType())) & unmeasured).select(
+        "final_product_id", "source_batch_id", "registered_at", "due_at", "first_result_at")

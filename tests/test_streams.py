@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from lablens import reports
-from lablens.streaming.jobs import StreamPaths, peak_ingest_sink
-from lablens.testing import rows_of_spark
+from lablens.streaming.jobs import RESULT_TIMES, StreamPaths, peak_ingest_sink
+from lablens.streaming.jobs_sql import OVERDUE_LOTS_SQL
+from lablens.testing import compare, duckdb_views, rows_of_spark
 
 
 def _land(src: str, landing: str, pieces: int, seed: int = 11) -> list[str]:
@@ -113,13 +114,17 @@ def test_ingest_reads_only_the_months_a_batch_touches(spark, sf001, scratch):
     assert _multiset(sink.table(spark)) == _multiset(peaks.distinct())
 
 
-def test_keyed_table_compaction_keeps_the_newest_rows(spark, sf001, scratch):
-    from lablens.streaming.jobs import run_sec_main_peak
-
-    landing, later = _staged(f"{sf001}/hplc_peak.parquet", scratch, pieces=8)
-    paths = StreamPaths.under(f"{scratch}/job")
-    run_sec_main_peak(spark, landing, paths, max_files_per_trigger=1, compact_every=2)
-    _release(later, landing)
-    final = run_sec_main_peak(spark, landing, paths, max_files_per_trigger=1, compact_every=2)
-    assert os.path.isdir(f"{paths.output}/compacted/_commits/upto=7")
-    assert _multiset(final) == _multiset(reports.sec_main_peak(spark, sf001))
+def test_overdue_lots_resume_and_take_late_results(spark, sf0001, scratch):
+    """Registrations land first and results in pieces: a lot leaves the list when a result in time arrives."""
+    later, landing = f"{scratch}/later", f"{scratch}/landing"
+    for table in ("final_product", *RESULT_TIMES):
+        _land(f"{sf0001}/{table}.parquet", f"{later}/{table}.parquet", 3)
+        os.makedirs(f"{landing}/{table}.parquet")
+        for name in sorted(os.listdir(f"{later}/{table}.parquet"))[:3 if table == "final_product" else 1]:
+            os.replace(f"{later}/{table}.parquet/{name}", f"{landing}/{table}.parquet/{name}")
+    first = reports.overdue_lots_stream(spark, landing, f"{scratch}/job", max_files_per_trigger=1).collect()
+    for table in RESULT_TIMES:
+        _release(f"{later}/{table}.parquet", f"{landing}/{table}.parquet")
+    final = reports.overdue_lots_stream(spark, landing, f"{scratch}/job", max_files_per_trigger=1)
+    assert compare(final, duckdb_views(sf0001), OVERDUE_LOTS_SQL) == []
+    assert {r.final_product_id for r in first} > {r.final_product_id for r in final.collect()}

@@ -1,9 +1,10 @@
 """Stored reports merged run after run equal the report on the current inputs."""
 
+from pyspark.sql import functions as F
+
 from lablens import reports
 from lablens.plans import qc, sequences
 from lablens.sources.lab_tables import load, tables_from
-from lablens.sources.stored_tables import SnapshotTable
 from lablens.testing import rows_of_spark
 
 
@@ -12,10 +13,6 @@ def _multiset(df):
     return cols, sorted(rows, key=repr)
 
 
-def _changes(table: SnapshotTable) -> dict:
-    return {r.change: r.rows for r in table.changes().collect()}
-
-
 def test_qc_dashboard_store_follows_changing_inputs(spark, sf0001, sf001, odd_dir, scratch):
     store = f"{scratch}/qc"
     for location in (sf0001, odd_dir, sf001, sf001):
@@ -23,9 +20,8 @@ def test_qc_dashboard_store_follows_changing_inputs(spark, sf0001, sf001, odd_di
         want = qc.qc_dashboard(tables_from(spark, location), sort=False)
         assert _multiset(stored) == _multiset(want)
         assert stored.groupBy("source_batch_id").count().where("count > 1").count() == 0
-    table = SnapshotTable(spark, store, want.schema, ["source_batch_id"])
-    # the last two runs saw the same inputs: nothing was rewritten
-    assert set(_changes(table)) == {"unchanged"}
+    # The last two runs saw the same inputs, so the last one had nothing to write.
+    assert {r.batch_id for r in spark.read.parquet(store).select("batch_id").distinct().collect()} == {0, 1, 2}
 
 
 def test_cdr_store_drops_archived_entities(spark, sf001, scratch):
@@ -35,7 +31,6 @@ def test_cdr_store_drops_archived_entities(spark, sf001, scratch):
     first = reports.cdr_report_upsert(spark, sf001, store)
     assert _multiset(first) == _multiset(sequences.cdr_report(entity, chains, sort=False))
     # Made-up change for the test: archive a tenth of the entities and blank one chain's CDRs.
-    from pyspark.sql import functions as F
     changed_entity = entity.withColumn("archived", F.when(F.xxhash64("id") % 10 == 0, F.lit(True))
                                        .otherwise(F.col("archived")))
     first_chain = chains.agg(F.min("id")).first()[0]
@@ -49,14 +44,10 @@ def test_cdr_store_drops_archived_entities(spark, sf001, scratch):
     assert _multiset(second) == _multiset(want)
 
 
-def test_interrupted_merge_is_ignored_and_redone(spark, sf0001, sf001, scratch):
+def test_interrupted_merge_is_made_good(spark, sf0001, sf001, scratch):
     store = f"{scratch}/qc"
     reports.qc_dashboard_upsert(spark, sf0001, store)
     fresh = qc.qc_dashboard(tables_from(spark, sf001), sort=False)
-    # A run that stopped after writing its snapshot but before committing it.
-    fresh.limit(3).write.parquet(f"{store}/snapshot=1")
-    table = SnapshotTable(spark, store, fresh.schema, ["source_batch_id"])
-    assert table.latest_snapshot() == 0
-    stored = reports.qc_dashboard_upsert(spark, sf001, store)
-    assert table.latest_snapshot() == 1
-    assert _multiset(stored) == _multiset(fresh)
+    # A run that stopped after it had stored a few of its rows.
+    fresh.limit(3).withColumns({"removed": F.lit(False), "batch_id": F.lit(1)}).write.partitionBy("batch_id").mode("append").parquet(store)
+    assert _multiset(reports.qc_dashboard_upsert(spark, sf001, store)) == _multiset(fresh)
