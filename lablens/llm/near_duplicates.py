@@ -31,9 +31,10 @@ from lablens.session import reuse
 
 #: Fingerprints that a shard should hold; the tree grows with the table until shards are this small.
 SHARD_ROWS = 30_000
-#: Fingerprints drawn for choosing vantage points: at most so many, and at most one in SAMPLE_OF.
-SAMPLE_ROWS = 20_000
-SAMPLE_OF = 4
+#: Fingerprints drawn for choosing vantage points: one in SAMPLE_OF, but within these bounds.
+#: The upper one holds 32 MB and serves some 10 billion fingerprints.
+SAMPLE_ROWS = (20_000, 1 << 22)
+SAMPLE_OF = 2500
 #: Inside a shard, sets of this size are compared row by row.
 LEAF_ROWS = 64
 HALVES = (0xFFFFFFFF00000000, 0x00000000FFFFFFFF)
@@ -149,9 +150,12 @@ def linked_fingerprints(prints: DataFrame, rows: int, max_distance: int) -> Data
     """
     trees: list[tuple[int, int, tuple | None]] = [(mask, max_distance // len(HALVES), None) for mask in HALVES]
     if rows > SHARD_ROWS:
-        drawn = (prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(SAMPLE_OF)) == 0)
-                 .orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_ROWS).collect())
-        sample = np.array([r.fingerprint for r in drawn], np.int64).view(np.uint64)
+        wanted = min(max(rows // SAMPLE_OF, SAMPLE_ROWS[0]), SAMPLE_ROWS[1])
+        # Hashes are even, so one range of them is a sample of known size.
+        low = F.lit(-(1 << 63) + min((1 << 64) - 1, (1 << 64) * wanted // rows))
+        drawn = prints.where(F.xxhash64("fingerprint") < low).select("fingerprint").toArrow()
+        sample = np.sort(drawn["fingerprint"].to_numpy().view(np.uint64))
+        np.random.default_rng(SEED).shuffle(sample)
         trees = [(mask, radius, _grow(sample, mask, rows)) for mask, radius, _ in trees]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,10 +222,10 @@ def keep_one_per_group(docs: DataFrame, text_col: str = "text", id_col: str = "d
 
     Of rows that repeat that id, the first read stays. All columns are kept.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("doc"),
-                       F.monotonically_increasing_id().alias("number"))
-    rows = reuse(with_fingerprint(rows, "text", words, ["row", "doc", "number"]), "numbered-documents")
-    ids = rows.select(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "number").alias("id"), "fingerprint")
+    rows = reuse(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    doc = F.col("row")[id_col]
+    named = F.struct(doc.isNull().alias("unnamed"), doc.alias("doc"), "number")
+    ids = with_fingerprint(rows.select(named.alias("id"), F.col("row")[text_col].alias("text")), "text", words, ["id"])
     groups = near_duplicate_groups(ids, max_distance)
     dropped = reuse(groups.where(F.col("id") != F.col("component_id")).select(F.col("id.number").alias("number")),
                     "dropped-documents")

@@ -2,26 +2,29 @@
 
 The mix is dealt out in equal blocks of words. Each block goes to the source
 with the highest quotient target / (2 * blocks so far + 1), which gives whole
-numbers that follow the targets as closely as possible; a source's blocks are
-dealt to its shards in the same way. Within a shard, documents stand in a
-seeded random order and are taken from the front, in as many full passes as the
-shard's quota asks for and a part of one more.
+numbers that follow the targets as closely as possible.
+
+A source's documents stand in a seeded random order, cut into shards. Each shard's
+quota is a number of full passes and, for the shards at the front, one pass
+more. Only the shard in which a source's quota ends has to be sorted: it
+gives the place in the order up to which documents are taken once more. So
+texts are never shuffled, and a source may hold any share of all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lablens.llm.texts import WORD
+from lablens.session import reuse
 
 #: Words in a block.
 BLOCK_WORDS = 32
-#: Words that a shard should hold, and the most shards of one source.
-SHARD_WORDS = 4_000_000
-MOST_SHARDS = 4096
+#: A shard is a range of the random order: one in 2**SHARD_BITS of a source's rows.
+SHARD_BITS = 10
 #: How often the mix may repeat a source.
 MOST_REPEATS = 3
 
@@ -76,58 +79,70 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def plan_mix(rows: DataFrame, seed: int = 42) -> DataFrame:
-    """How many words the mix takes of each row.
+def mix_limits(rows: DataFrame, weights: Callable[[Sequence], dict] = cycled_weights) -> DataFrame:
+    """One row per source: its size, target, full passes, and where in the order the last pass ends.
 
-    ``rows`` has ``source``, ``size`` (words) and ``key`` (a number that
-    tells rows apart, the same on every run); other columns pass through.
-    Adds ``source_size``, ``target`` and ``taken``. Only sizes per source and
-    shard reach the driver: one row for each ``SHARD_WORDS`` words, at most
-    ``MOST_SHARDS`` for each source.
+    ``rows`` has ``source``, ``size`` (words) and ``order`` (a random number,
+    the same on every run). Documents below ``cut`` are taken once more than
+    ``passes``; those at ``cut`` share the last ``spare`` words. Only sizes per source reach the driver.
     """
-    spark = rows.sparkSession
     sizes = {r.source: r.size for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    targets = source_targets(sizes, cycled_weights(list(sizes)))
+    targets = source_targets(sizes, weights(list(sizes)))
     blocks = dict(zip(sizes, apportion(round(sum(sizes.values()) / BLOCK_WORDS), [targets[s] for s in sizes])))
+    quotas = [(s, n, targets[s], *divmod(min(blocks[s] * BLOCK_WORDS, MOST_REPEATS * n), max(1, n))) for s, n in sizes.items()]
+    about = rows.sparkSession.createDataFrame(quotas, "of_source string, source_size long, target double, passes long, rest long")
+
+    def ends(parts: DataFrame, at: str, left: str) -> DataFrame:
+        """Of a source's parts in order, the one in which its ``left`` words run out."""
+        front = Window.partitionBy("source").orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+        parts = parts.withColumn("before", F.coalesce(F.sum("size").over(front), F.lit(0)))
+        return parts.where((F.col("before") <= F.col(left)) & (F.col(left) < F.col("before") + F.col("size")))
+
+    # Rows of one source need no NULL in their key.
+    known = rows.select(F.to_json(F.struct("source")).alias("source"), "size", "order", F.shiftright("order", 64 - SHARD_BITS).alias("shard"))
+    rests = about.select(F.to_json(F.struct(F.col("of_source").alias("source"))).alias("source"), "rest")
+    shards = known.groupBy("source", "shard").agg(F.sum("size").alias("size")).join(F.broadcast(rests), "source")
+    last = ends(shards, "shard", "rest").select("source", "shard", (F.col("rest") - F.col("before")).alias("left"))
+    places = known.join(last, ["source", "shard"]).groupBy("source", "order").agg(
+        F.sum("size").alias("size"), F.count("*").alias("rows"), F.first("left").alias("left"))
+    cuts = ends(places, "order", "left").select(
+        "source", F.col("order").alias("cut"), F.floor((F.col("left") - F.col("before")) / F.col("rows")).alias("spare"))
+    return about.withColumn("source", F.to_json(F.struct(F.col("of_source").alias("source")))).join(
+        cuts, "source", "left").drop("source", "rest")
+
+
+def random_order(key: Column, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), key)
+
+
+def plan_mix(rows: DataFrame, seed: int = 42) -> DataFrame:
+    """How many words the mix takes of each row.
+
+    ``rows`` has ``source``, ``size`` (words) and ``key`` (a number that tells
+    rows apart, the same on every run); other columns pass through. Adds
+    ``source_size``, ``target`` and ``taken``.
+    """
+    order = random_order(F.col("key"), seed)
+    limits = mix_limits(rows.select("source", "size", order.alias("order")))
+    # One row per source, as collected for the quotas.
+    placed = rows.join(F.broadcast(limits), F.col("source").eqNullSafe(F.col("of_source")))
+    more = F.when(order < F.col("cut"), F.col("size")).when(order == F.col("cut"), F.least("size", "spare")).otherwise(0)
+    return placed.withColumn("taken", F.col("passes") * F.col("size") + more).drop("of_source", "passes", "cut", "spare")
+
 
-    counts = [(s, n, t, min(MOST_SHARDS, 1 + n // SHARD_WORDS)) for s, n, t in
-              ((s, sizes[s], targets[s]) for s in sizes)]
-    about = spark.createDataFrame(counts, "from_source string, source_size long, target double, shards long")
-    placed = rows.withColumn("order", F.xxhash64(F.lit(seed), "key")).join(
-        F.broadcast(about), F.col("source").eqNullSafe(F.col("from_source"))).drop("from_source")
-    placed = placed.withColumn("shard", F.pmod(F.xxhash64("order"), F.col("shards")))
-
-    shards: dict[str | None, list] = {s: [] for s in sizes}
-    for r in placed.groupBy("source", "shard").agg(F.sum("size").alias("size")).orderBy("shard").collect():
-        shards[r.source].append(r)
-    quotas = [(s, r.shard, min(n * BLOCK_WORDS, MOST_REPEATS * r.size), max(1, r.size)) for s, members in shards.items()
-              for r, n in zip(members, apportion(blocks[s], [r.size for r in members]))]
-    quota = spark.createDataFrame(quotas, "of_source string, of_shard long, quota long, shard_size long")
-    placed = placed.join(F.broadcast(quota), F.col("source").eqNullSafe(F.col("of_source"))
-                         & (F.col("shard") == F.col("of_shard")))
-
-    front = Window.partitionBy("source", "shard").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, -1)
-    rest = F.col("quota") % F.col("shard_size") - F.coalesce(F.sum("size").over(front), F.lit(0))
-    passes = F.floor(F.col("quota") / F.col("shard_size"))
-    taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))
-    return placed.withColumn("taken", taken.cast("long")).drop(
-        "order", "shards", "shard", "of_source", "of_shard", "quota", "shard_size")
-
-
-def mix_documents(docs: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id") -> DataFrame:
+def mix_documents(docs: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id", seed: int = 42) -> DataFrame:
     """The mixed corpus, with the columns of ``docs``.
 
-    A document that is taken more than once appears as so many rows; one that
-    is taken in part is cut after the last word taken. Documents without words
-    are in no mix. A NULL source is a source of its own.
+    Documents are whole: one that is taken more than once appears as so many
+    rows, and the one at which a source's quota ends is taken if half of it
+    fits. Documents without words are in no mix. A NULL source is a source of its own.
     """
-    text = F.col("row")[text_col]
-    rows = docs.select(F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size"),
-                       F.xxhash64(id_col, text_col).alias("key"), F.struct("*").alias("row"))
-    mixed = plan_mix(rows).where(F.col("taken") > 0)
-    mixed = mixed.withColumn("words", F.explode(F.expr(
-        "transform(sequence(0, cast((taken - 1) div size as int)), i -> least(size, taken - i * size))")))
-    cut = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1,
-                               F.col("words").cast("int")), "")
-    return mixed.withColumn("row", F.col("row").withField(
-        f"`{text_col}`", F.when(F.col("words") < F.col("size"), cut).otherwise(text))).select("row.*")
+    source, size = F.col(source_col).cast("string"), word_count(F.col(text_col))
+    order = random_order(F.xxhash64(id_col, text_col), seed)
+    limits = mix_limits(reuse(docs.select(source.alias("source"), size.alias("size"), order.alias("order")), "document-sizes"))
+    limits = limits.select(F.struct("*").alias("limits"))
+    rows = docs.select(F.struct("*").alias("row"), source.alias("source"), size.alias("size"), order.alias("order")).where(F.col("size") > 0)
+    rows = rows.join(F.broadcast(limits), F.col("source").eqNullSafe(F.col("limits.of_source")))
+    fits = (F.col("order") < F.col("limits.cut")) | ((F.col("order") == F.col("limits.cut")) & (2 * F.col("limits.spare") >= F.col("size")))
+    copies = F.col("limits.passes") + F.coalesce(fits, F.lit(False)).cast("long")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row.*")

@@ -36,6 +36,8 @@ MAGIC = b"IDS1"
 #: A segment is closed when it holds so many ids or documents.
 SEGMENT_IDS = 1 << 21
 SEGMENT_DOCS = 1 << 14
+#: Bytes of a boundary code's high part for which one count is kept.
+BLOCK_BYTES = 512
 #: Words whose ids a worker remembers before it starts afresh (about 50 MB).
 MEMORY_WORDS = 250_000
 
@@ -60,15 +62,20 @@ class Boundaries:
         start = struct.calcsize("<QBQ")
         self.low = np.frombuffer(code, np.uint8, size, start)
         self.high = np.frombuffer(code, np.uint8, -1, start + size)
-        # Set bits before each byte: select() finds the byte by bisection, then the bit in it.
-        self.before = np.concatenate([[0], np.cumsum(np.bitwise_count(self.high), dtype=np.int64)])
+        # Set bits before each block of bytes, 4 bytes a block: select() finds the block by bisection, then the bit in it.
+        blocks = (self.high[at:at + BLOCK_BYTES] for at in range(0, len(self.high), BLOCK_BYTES))
+        self.before = np.cumsum([0, *(int(np.bitwise_count(b).sum()) for b in blocks)], dtype=np.uint32)
 
     def select(self, i: np.ndarray) -> np.ndarray:
         """The i-th positions (from 0)."""
-        byte = np.searchsorted(self.before, i, side="right") - 1
-        bits = np.unpackbits(self.high[byte][:, None], axis=1, bitorder="little")
-        bit = np.argmax(np.cumsum(bits, axis=1) == (i - self.before[byte] + 1)[:, None], axis=1)
-        value = (byte * 8 + bit - i) << self.low_bits
+        block = np.searchsorted(self.before, i, side="right") - 1
+        high = np.zeros(len(i), np.int64)
+        for b in np.unique(block):
+            start = int(b) * BLOCK_BYTES
+            found = np.flatnonzero(np.unpackbits(self.high[start:start + BLOCK_BYTES], bitorder="little"))
+            here = block == b
+            high[here] = 8 * start + found[i[here] - int(self.before[b])]
+        value = (high - i) << self.low_bits
         for k in range(self.low_bits):
             at = i * self.low_bits + k
             value |= ((self.low[at >> 3] >> (at & 7)) & 1).astype(np.int64) << k
@@ -151,12 +158,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        part, number, held, names, size = None, 0, [], [], 0
+        part, before, held, names, size = None, 0, [], [], 0
 
         def close() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([size]), pa.array([names], pa.list_(pa.int64())),
-                 pa.array([pack_segment(held)], pa.binary())], names=["part", "number", "n_ids", "doc_ids", "segment"])
+                [pa.array([part], pa.int32()), pa.array([before]), pa.array([size]), pa.array([names], pa.list_(pa.int64())),
+                 pa.array([pack_segment(held)], pa.binary())], names=["part", "before", "n_ids", "doc_ids", "segment"])
 
         for batch in batches:
             for part, name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
@@ -166,25 +173,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 size += len(held[-1]) // 4
                 if size >= SEGMENT_IDS or len(held) >= SEGMENT_DOCS:
                     yield close()
-                    number, held, names, size = number + 1, [], [], 0
+                    before, held, names, size = before + size, [], [], 0
         if held:
             yield close()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text").mapInArrow(
-        segments, "part int, number int, n_ids long, doc_ids array<long>, segment binary").write.parquet(path)
+        segments, "part int, before long, n_ids long, doc_ids array<long>, segment binary").write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every document of a dataset: ``doc_id``, ``start`` (ids before it), ``n_tokens``, ``ids_crc32``."""
     stored = spark.read.parquet(path)
-    # One number per written part reaches the driver side of the plan; segments within a part are few.
     parts = stored.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
         "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))
-    within = Window.partitionBy("part").orderBy("number")
-    places = stored.select("part", "number", (F.sum("n_ids").over(within) - F.col("n_ids")).alias("offset")).join(
-        parts, "part").select("part", "number", (F.col("part_start") + F.col("offset")).alias("first"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,5 +200,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                      pa.array([zlib.crc32(data[4 * a:4 * b]) for a, b in zip(starts, ends)], pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return stored.join(places, ["part", "number"]).select("first", "doc_ids", "segment").mapInArrow(
+    # One row per written part: as many as the writing job had tasks.
+    return stored.join(F.broadcast(parts), "part").select(
+        (F.col("part_start") + F.col("before")).alias("first"), "doc_ids", "segment").mapInArrow(
         documents, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -135,7 +135,32 @@ def test_mix_follows_targets(docs, rows):
     assert sorted(map(str, got)) == sorted(map(str, source_mixing.plan_mix(sized).collect()))
     mixed = source_mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
-    assert sum(len(words(r.text)) for r in mixed.collect()) == sum(r.taken for r in got)
+    copies = Counter(map(tuple, mixed.collect()))
+    given = Counter(rows)
+    assert set(copies) <= set(given)  # no text is cut
+    for source in {r.source for r in got}:
+        sizes = {r: len(words(r[1])) for r in given if r[2] == source}
+        target = next(r.target for r in got if r.source == source)
+        assert abs(sum(n * copies[r] for r, n in sizes.items()) - target) <= max(sizes.values()) / 2 + source_mixing.BLOCK_WORDS
+        assert all(copies[r] <= 3 * given[r] for r in sizes)
+
+
+def test_mix_targets_follow_weights(spark):
+    # Weights 1, 2, 3, 1 in code-point order, NULL last: 110 words in all. "b" and "c" are too small for their shares.
+    sizes = {"a": 80, "b": 8, "c": 2, None: 20}
+    rows = [(s, 1, 1000 * i + k) for i, (s, n) in enumerate(sizes.items()) for k in range(n)]
+    got = {r.source: (r.source_size, r.target) for r in source_mixing.plan_mix(spark.createDataFrame(rows, "source string, size long, key long")).collect()}
+    # 24 and 6 words for the small ones leave 80, shared evenly.
+    assert got == {"a": (80, 40.0), "b": (8, 24.0), "c": (2, 6.0), None: (20, 40.0)}
+
+
+def test_boundaries_select():
+    draw = np.random.default_rng(7)
+    for gaps in (draw.integers(0, 3, 30000), draw.integers(0, 10**6, 500), np.zeros(20000, int)):
+        ends = np.cumsum(gaps)
+        read = token_files.Boundaries(token_files.encode_boundaries(ends))
+        some = draw.integers(0, len(ends), 1000)
+        assert (read.select(some) == ends[some]).all() and (read.select(np.arange(len(ends))) == ends).all()
 
 
 def test_apportionment_takes_highest_quotients():
