@@ -1,5 +1,6 @@
 """The text operators against brute-force versions and round trips, on small tables with odd rows."""
 
+import gzip
 import hashlib
 import math
 import os
@@ -124,6 +125,41 @@ def test_archives_round_trip(spark, scratch):
                        "revisit" if i == 1 else "response", 2 if i == 1 else None) for i, _, h in pages}
 
 
+def _record(payload: bytes, n: int) -> bytes:
+    head = f"WARC/1.{n % 2}\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{n}>\r\ncontent-length: {len(payload) + 19}\r\n\r\n"
+    return head.encode() + b"HTTP/1.1 200 OK\r\n\r\n" + payload + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_large_archives_are_shared_by_tasks(spark, scratch, packed):
+    """Made-up payloads full of record marks, true lengths and line breaks, in ranges of a few kilobytes."""
+    draw = random.Random(6)
+    parts = [b"\r\n", b"\n", b"\r\n\r\n", b"WARC/1.", b"\nWARC/1.1\r\n", b"x" * 700, b"\xff\x00", _record(b"inner", 0), _record(b"", 1)]
+    payloads = [b"".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(400)]
+    content = b"".join(_record(p, n) for n, p in enumerate(payloads))
+    os.makedirs(f"{scratch}/w")
+    with open(f"{scratch}/w/a.warc{'.gz' if packed else ''}", "wb") as file:
+        file.write(b"".join(gzip.compress(_record(p, n)) for n, p in enumerate(payloads)) if packed else content)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        if not packed:
+            assert web_archives.record_links(spark, f"{scratch}/w").select("block").distinct().count() > 20
+        got = {int(r.record_id[10:-1]): bytes(r.payload) for r in web_archives.read_archives(spark, f"{scratch}/w").collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == dict(enumerate(payloads))
+
+
+def test_broken_archive_is_reported(spark, scratch):
+    os.makedirs(f"{scratch}/w")
+    whole = [_record(f"page {n}".encode() * 50, n) for n in range(5)]
+    with open(f"{scratch}/w/a.warc", "wb") as file:
+        file.write(b"".join(whole[:3]) + whole[3][:-20] + whole[4])
+    with pytest.raises(ValueError, match=f"from byte {sum(map(len, whole[:3]))} on"):
+        web_archives.read_archives(spark, f"{scratch}/w")
+    assert web_archives.read_archives(spark, f"{scratch}/w", strict=False).count() == 3
+
+
 def test_mix_follows_targets(docs, rows):
     sized = docs.select("doc_id", "source", source_mixing.word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("key"))
     got = source_mixing.plan_mix(sized).collect()
