@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def last_before(left: DataFrame, right: DataFrame, keys: Sequence[str], at: str, bucket: str = "hour") -> DataFrame:
+def last_before(left: DataFrame, right: DataFrame, keys: Sequence[str], at: str, bucket: str = "day") -> DataFrame:
     """Each left row with the latest right row of equal keys and a strictly earlier time.
 
     Both tables hold ``keys`` and the time ``at``. The right row comes as the struct

@@ -11,7 +11,7 @@ from lablens.plans.cohort import narrowing_predicate
 from lablens.plans.trends import control_limits
 from lablens.sources.id_lists import list_status, parse_ids
 from lablens.sources.lab_tables import load
-from lablens.sources.stored_tables import _merge_by_key
+from lablens.sources.stored_tables import merge_report
 
 
 def test_text_around_an_array_is_malformed(spark):
@@ -22,11 +22,11 @@ def test_text_around_an_array_is_malformed(spark):
     assert [r.ids for r in got[:4]] == [["a"], ["a", 'b"]'], [], None]
 
 
-def test_value_moving_to_the_next_column_is_a_change(spark):
-    old = spark.createDataFrame([("E1", "AAA", None)], "id string, cdr1 string, cdr2 string")
-    new = spark.createDataFrame([("E1", None, "AAA")], "id string, cdr1 string, cdr2 string")
-    merged = _merge_by_key(old, new, ["id"], ["id", "cdr1", "cdr2"]).collect()
-    assert [(r.cdr1, r.cdr2) for r in merged] == [(None, "AAA")]
+def test_value_moving_to_the_next_column_is_a_change(spark, scratch):
+    schema = "id string, cdr1 string, cdr2 string"
+    old, new = [("E1", "AAA", None), ("E2", "C", "D")], [("E1", None, "AAA")]
+    for rows in (old, new, old, new):  # E2 leaves, comes back and leaves again
+        assert {tuple(r) for r in merge_report(spark.createDataFrame(rows, schema), f"{scratch}/t", ["id"]).collect()} == set(rows)
 
 
 def test_recency_does_not_move_with_the_process_time_zone(spark, monkeypatch):
