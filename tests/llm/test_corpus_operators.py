@@ -281,3 +281,55 @@ def test_odd_texts_and_empty_tables(docs):
     assert tree_weighting.score_texts(none, F.lit(True)).count() == 0
     assert quality_trees.score_quality(none, quality_trees.fit_trees(np.zeros((0, quality_trees.N_FEATURES)), np.zeros(0))).count() == 0
     assert language_id.predict_language(none, language_id.learn_languages(none.withColumn("lang", F.lit("xx")))).count() == 0
+
+
+def code_length(text, seen):
+    """Log probability of a text, byte by byte, under counts of what followed each context of up to two bytes."""
+    total, data = 0.0, b"  " + text.lower().encode()
+    for i in range(2, len(data)):
+        for depth in (2, 1, 0):
+            after = seen.get(data[i - depth:i], Counter())
+            if data[i] in after:
+                total += math.log(after[data[i]] / (after.total() + len(after)))
+                break
+            if after:
+                total += math.log(len(after) / (after.total() + len(after)))
+        else:
+            total -= math.log(256)
+    return total
+
+
+@pytest.mark.parametrize("held", [0, 3000, 1 << 23])
+def test_language_scores_match_code_lengths(spark, monkeypatch, held):
+    monkeypatch.setattr(language_id, "HELD_VALUES", held)
+    draw = random.Random(3)
+    # Invented languages: each prefers its own letters; one holds most of the texts.
+    letters = {f"l{i:02d}": draw.choices("abcdefghé漢", k=5) for i in range(30)}
+    texts = [(lang, "".join(draw.choices(letters[lang] + [" "], k=40)))
+             for lang in [*letters] * 3 + ["l07"] * 100]
+    model = language_id.learn_languages(spark.createDataFrame(texts, "lang string, text string"))
+    assert model.held.costs.size <= held
+    seen = {lang: {} for lang in letters}
+    for lang, text in texts:
+        data = b"  " + text.encode()
+        for i in range(2, len(data)):
+            for depth in (0, 1, 2):
+                seen[lang].setdefault(data[i - depth:i], Counter())[data[i]] += 1
+    asked = [text for _, text in texts[::9]] + ["abc", "zzz é", "a", "a"]
+    found = language_id.predict_language(
+        spark.createDataFrame(list(enumerate(asked)), "fit int, text string"), model).collect()
+    assert len(found) == len(asked)
+    for r in found:
+        fits = {lang: code_length(asked[r.fit], seen[lang]) for lang in letters}
+        best = max(fits.values())
+        assert fits[r.lang_pred] == pytest.approx(best, abs=1e-3)
+        assert r.score == pytest.approx(1 / sum(math.exp(x - best) for x in fits.values()), rel=1e-3)
+
+
+def test_documents_of_unknown_language_go(spark):
+    rows = [(1, "some words", "a"), (1, "some words", "a"), (2, None, "b"), (3, "", None), (4, "12 34", "c"), (None, "other words", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest string")
+    model = language_id.learn_languages(docs.withColumn("lang", F.lit("xx")))
+    kept = language_id.keep_identified(docs, model)
+    assert kept.columns == docs.columns
+    assert sorted(kept.collect(), key=str) == sorted((r for r in rows if r[1] and "words" in r[1]), key=str)
