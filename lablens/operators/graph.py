@@ -32,37 +32,34 @@ def chain_roots(links: DataFrame) -> DataFrame:
     counted more hops than there are linked nodes cannot reach an end: it
     is on a cycle or leads into one.
     """
-    state = links.select(
+    state = cut_lineage(links.select(
         "id",
         F.coalesce("parent", "id").alias("ptr"),
         F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("hops"),
         F.col("parent").isNull().alias("final"),
         F.lit(False).alias("cycle"),
-    )
-    state = cut_lineage(state)
-    bound = state.where(~F.col("final")).count()
-    while True:
-        active = state.where(~F.col("final"))
-        if active.isEmpty():
-            break
-        done = state.where(F.col("final"))
-        target = state.select(
+    ))
+    # A node is stored again only while it is still being followed.
+    finished, active = state.where("final"), state.where("not final")
+    bound = left = active.count()
+    while left:
+        target = finished.unionByName(active).select(
             F.col("id").alias("_tid"), F.col("ptr").alias("_tptr"),
             F.col("hops").alias("_thops"), F.col("final").alias("_tfinal"),
             F.col("cycle").alias("_tcycle"),
         )
-        stepped = active.join(target, active["ptr"] == target["_tid"], "inner")
         hops = F.col("hops") + F.col("_thops")
         runaway = hops > F.lit(bound)
-        stepped = stepped.select(
+        stepped = cut_lineage(active.join(target, F.col("ptr") == F.col("_tid")).select(
             "id",
             F.col("_tptr").alias("ptr"),
             hops.alias("hops"),
             (F.col("_tfinal") | runaway).alias("final"),
             (F.col("_tcycle") | (runaway & ~F.col("_tfinal"))).alias("cycle"),
-        )
-        state = cut_lineage(done.unionByName(stepped))
-    return state.select(
+        ))
+        finished, active = finished.unionByName(stepped.where("final")), stepped.where("not final")
+        left = active.count()
+    return finished.select(
         "id",
         F.when(~F.col("cycle"), F.col("ptr")).alias("root"),
         F.when(~F.col("cycle"), F.col("hops")).cast("int").alias("hops"),

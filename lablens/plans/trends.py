@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lablens.plans.qc import HPLC_ASSAYS
+from lablens.session import reuse
 
 # Peak table rows a sample must reach, as a share of all rows, to be reported.
 HEAVY_HITTER_SHARE = 0.01
@@ -235,7 +236,7 @@ def peak_profile_anomalies(hplc_peak: DataFrame, cutoff: float = ANOMALY_CUTOFF)
     exceeds ``cutoff``. The per-assay tables hold one row per assay type;
     adaptive execution broadcasts them once their measured size is known.
     """
-    prof = injection_profiles(hplc_peak)
+    prof = reuse(injection_profiles(hplc_peak), "injection-profiles")
     med = prof.groupBy("assay_type").agg(*[
         F.percentile_approx(F.col(f).cast("double"), 0.5, 10000).alias(f"_med_{f}") for f in PROFILE_FEATURES])
     dev = prof.join(med, "assay_type")
