@@ -233,19 +233,19 @@ def peak_profile_anomalies(hplc_peak: DataFrame, cutoff: float = ANOMALY_CUTOFF)
     with the spread never taken below ``MIN_RELATIVE_SCALE`` of the median.
     The score is the largest of the features' scores; ``feature`` names it.
     Every injection is returned with ``anomalous`` set when the score
-    exceeds ``cutoff``. The per-assay tables hold one row per assay type;
-    adaptive execution broadcasts them once their measured size is known.
+    exceeds ``cutoff``. The per-assay tables are broadcast: they hold one row
+    for each of ``HPLC_ASSAYS``, whatever the size of the peak table.
     """
     prof = reuse(injection_profiles(hplc_peak), "injection-profiles")
     med = prof.groupBy("assay_type").agg(*[
         F.percentile_approx(F.col(f).cast("double"), 0.5, 10000).alias(f"_med_{f}") for f in PROFILE_FEATURES])
-    dev = prof.join(med, "assay_type")
+    dev = prof.join(F.broadcast(med), "assay_type")
     spread = dev.groupBy("assay_type").agg(
         *[F.percentile_approx(F.abs(F.col(f) - F.col(f"_med_{f}")), 0.5, 10000).alias(f"_mad_{f}")
           for f in PROFILE_FEATURES],
         *[F.avg(F.abs(F.col(f) - F.col(f"_med_{f}"))).alias(f"_mean_{f}") for f in PROFILE_FEATURES])
-    usual = med.join(spread, "assay_type")
-    scored = prof.join(usual, "assay_type")
+    usual = med.join(F.broadcast(spread), "assay_type")
+    scored = prof.join(F.broadcast(usual), "assay_type")
     scores = []
     for f in PROFILE_FEATURES:
         gap = F.abs(F.col(f) - F.col(f"_med_{f}"))
