@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lablens.llm.texts import map_texts, text_bytes
+from lablens.llm.texts import SLICE_ROWS, map_texts, text_bytes
 from lablens.llm.tree_weighting import least_count
 from lablens.session import reuse
 
@@ -46,13 +46,16 @@ def count_runs(texts: DataFrame, lang_col: str, text_col: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups: dict[str, list[bytes]] = {}
-            for lang, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-                groups.setdefault(lang, []).append(text)
-            for lang, members in groups.items():
-                runs, n = np.unique(np.concatenate([_runs(t) for t in members]), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(runs), pa.string()), pa.array(runs), pa.array(n)], names=["lang", "run", "n"])
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                groups: dict[str, list[bytes]] = {}
+                for lang, text in zip(part.column(0).to_pylist(), text_bytes(part.column(1))):
+                    groups.setdefault(lang, []).append(text)
+                for lang, members in groups.items():
+                    runs, n = np.unique(np.concatenate([_runs(t) for t in members]), return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(runs), pa.string()), pa.array(runs), pa.array(n)], names=["lang", "run", "n"])
+        pa.default_memory_pool().release_unused()
 
     rows = texts.where(F.col(lang_col).isNotNull()).select(lang_col, text_col)
     return rows.mapInArrow(count, "lang string, run int, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
@@ -149,6 +152,7 @@ def learn_languages(texts: DataFrame, lang_col: str = "lang", text_col: str = "t
             run, n = batch.column(1).to_numpy(), batch.column(2).to_numpy()
             gain = np.log(n / scale[run >> 8, lang]) - escape[run >> 8, lang] - short[run & 0xFFFF, lang]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(lang), pa.array(gain)], names=["run", "n", "lang", "gain"])
+        pa.default_memory_pool().release_unused()
 
     runs = reuse(counted.select("lang", "run", "n").mapInArrow(value, "run int, n long, lang int, gain double").groupBy("run").agg(
         F.sum("n").alias("n"), F.collect_list(F.struct("lang", "gain")).alias("gains")), "run-values")
