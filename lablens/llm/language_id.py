@@ -29,8 +29,9 @@ from lablens.llm.tree_weighting import least_count
 from lablens.session import reuse
 
 UNDETERMINED = "und"
-#: Bytes coded in one numpy step.
-BLOCK = 1 << 20
+#: Bytes coded in one numpy step, and bytes whose runs are counted at once.
+BLOCK = 1 << 17
+COUNTED_BYTES = 1 << 22
 #: Values of frequent runs that every task holds, over all languages.
 HELD_VALUES = 1 << 23
 
@@ -44,17 +45,25 @@ def _runs(text: bytes) -> np.ndarray:
 def count_runs(texts: DataFrame, lang_col: str, text_col: str) -> DataFrame:
     """How often each three-byte run occurs per language: ``lang``, ``run``, ``n``."""
 
+    def counted(groups: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for lang, members in groups.items():
+            runs, n = np.unique(np.concatenate(members), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(runs), pa.string()), pa.array(runs), pa.array(n)], names=["lang", "run", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
-                groups: dict[str, list[bytes]] = {}
+                groups: dict[str, list[np.ndarray]] = {}
+                held = 0
                 for lang, text in zip(part.column(0).to_pylist(), text_bytes(part.column(1))):
-                    groups.setdefault(lang, []).append(text)
-                for lang, members in groups.items():
-                    runs, n = np.unique(np.concatenate([_runs(t) for t in members]), return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(runs), pa.string()), pa.array(runs), pa.array(n)], names=["lang", "run", "n"])
+                    groups.setdefault(lang, []).append(_runs(text))
+                    held += len(text)
+                    if held >= COUNTED_BYTES:
+                        yield from counted(groups)
+                        groups, held = {}, 0
+                yield from counted(groups)
         pa.default_memory_pool().release_unused()
 
     rows = texts.where(F.col(lang_col).isNotNull()).select(lang_col, text_col)
