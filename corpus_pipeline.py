@@ -4,7 +4,8 @@ Each stage takes (spark, docs, sf_dir), works on all documents that the stage
 before it kept, and returns documents with the same columns; the last one
 returns a row for every document in the token-id files. ``run`` writes each
 stage's result to the shared folder named by spark.checkpoint.dir and reads it
-back, so a lost executor costs at most one stage.
+back, so a lost executor costs at most one stage. These folders are removed when
+the session ends; store the returned rows to keep them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lablens.llm import decontamination, language_id, near_duplicates, queries, source_mixing
-from lablens.session import scratch_path
+from lablens.session import remove_at_exit, scratch_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +57,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         path = scratch_path(spark, "corpus-stage")
         stage(spark, docs, sf_dir).write.parquet(path)
+        remove_at_exit(spark, path)
         docs = spark.read.parquet(path)
     return docs
