@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,3 +106,25 @@ def repeated_molecules(source_process: DataFrame, expression_dna: DataFrame) ->
     groups = reuse(processes.groupBy("molecule").agg(
         F.min("id").alias("molecule_id"), F.count("*").alias("processes"), F.min("created_at").alias("first_made_at")), "molecules")
     return processes.join(groups, "molecule").select(F.col("id").alias("process_id"), "molecule_id", "processes", "first_made_at")
+
+
+def frequent_part_sets(expression_dna: DataFrame, dna_part: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Sets of DNA parts that at least ``min_share`` of all constructs with parts contain together.
+
+    ``lift`` compares a set's share with what independent parts would give: above 1 they
+    attract each other. A repeated part counts once; unreadable lists hold no parts. The
+    number of sets grows with the parts of a construct, not with the number of constructs.
+    """
+    constructs = reuse(expression_dna.select(
+        F.array_distinct(parse_ids(F.col("part_subsequences"))).alias("items")).where(F.size("items") > 0), "construct-parts")
+    total = constructs.count()
+    found = reuse(FPGrowth(minSupport=min_share).fit(constructs).freqItemsets.select(
+        F.array_sort("items").alias("parts"), F.col("freq").alias("constructs")), "part-sets")
+    single = found.where(F.size("parts") == 1).select(F.col("parts")[0].alias("id"), (F.col("constructs") / total).alias("alone"))
+    members = found.select("parts", "constructs", F.explode("parts").alias("id")).join(single, "id").join(
+        dna_part.select("id", "descriptive_name"), "id", "left")
+    named = F.array_sort(F.collect_list(F.struct("id", "descriptive_name")))
+    return members.groupBy("parts", "constructs").agg(
+        named["descriptive_name"].alias("names"), F.product("alone").alias("expected")).select(
+        "parts", "names", "constructs", (F.col("constructs") / total).alias("share"),
+        (F.col("constructs") / total / F.col("expected")).alias("lift"))

@@ -53,3 +53,22 @@ molecules AS (
 SELECT id AS process_id, min(id) OVER w AS molecule_id, count(*) OVER w AS processes, min(created_at) OVER w AS first_made_at
 FROM molecules WINDOW w AS (PARTITION BY molecule)
 """
+
+FREQUENT_PART_SETS_SQL = f"""
+WITH RECURSIVE held AS (
+  SELECT DISTINCT id AS dna, unnest({ids_of('part_subsequences')}) AS part FROM expression_dna
+),
+total AS (SELECT count(DISTINCT dna) AS n FROM held),
+subsets AS (
+  SELECT dna, [part] AS parts FROM held
+  UNION ALL
+  SELECT s.dna, list_append(s.parts, h.part) FROM subsets s JOIN held h ON h.dna = s.dna AND h.part > s.parts[-1]
+),
+counted AS (SELECT parts, count(*) AS constructs FROM subsets GROUP BY parts HAVING count(*) >= ceil(0.01 * (SELECT n FROM total))),
+alone AS (SELECT part, count(*) / (SELECT n FROM total) AS share FROM held GROUP BY part),
+members AS (SELECT parts, constructs, unnest(parts) AS part FROM counted)
+SELECT parts, list(p.descriptive_name ORDER BY part) AS names, constructs, constructs / (SELECT n FROM total) AS share,
+  constructs / (SELECT n FROM total) / product(alone.share) AS lift
+FROM members JOIN alone USING (part) LEFT JOIN dna_part p ON p.id = part
+GROUP BY parts, constructs
+"""

@@ -469,6 +469,10 @@ def repeated_molecules(spark: SparkSession, location: str) -> DataFrame:
     return molecules.repeated_molecules(load(spark, location, "source_process"), load(spark, location, "expression_dna"))
 
 
+def frequent_part_sets(spark: SparkSession, location: str) -> DataFrame:
+    return molecules.frequent_part_sets(load(spark, location, "expression_dna"), load(spark, location, "dna_part"))
+
+
 # --- lab operations and models --------------------------------------------------------
 
 def purification_step_gain(spark: SparkSession, location: str) -> DataFrame:

@@ -87,6 +87,7 @@ CASES = [
     ("purification_recovery", r.purification_recovery, L.PURIFICATION_RECOVERY_SQL, None),
     ("assay_correlations", r.assay_correlations, L.ASSAY_CORRELATIONS_SQL, None),
     ("repeated_molecules", r.repeated_molecules, M.REPEATED_MOLECULES_SQL, None),
+    ("frequent_part_sets", r.frequent_part_sets, M.FREQUENT_PART_SETS_SQL, None),
     ("binder_target_conflicts", r.binder_target_conflicts, M.BINDER_TARGET_CONFLICTS_SQL, None),
     ("cdr_placement_audit", r.cdr_placement_audit, M.CDR_PLACEMENT_SQL, None),
     ("heavy_hitter_samples", r.heavy_hitter_samples, A.HEAVY_HITTER_SAMPLES_SQL, None),
