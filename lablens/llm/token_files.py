@@ -19,12 +19,11 @@ import re
 import struct
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,7 +37,7 @@ SEGMENT_IDS = 1 << 21
 SEGMENT_DOCS = 1 << 14
 #: Bytes of a boundary code's high part for which one count is kept.
 BLOCK_BYTES = 512
-#: Words whose ids a worker remembers before it starts afresh (about 50 MB).
+#: Words whose ids a worker remembers (about 50 MB).
 MEMORY_WORDS = 250_000
 
 
@@ -101,6 +100,25 @@ def unpack_segment(segment: bytes) -> tuple[np.ndarray, np.ndarray]:
     return boundaries.select(np.arange(boundaries.count)), np.frombuffer(segment, f"<u{width}", -1, start + size)
 
 
+class WordMemory(dict[str, bytes]):
+    """Ids of the words used last, at most ``MEMORY_WORDS``; ``encode`` gives those of any other word."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self.encode = encode
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.pop(word, None)
+        if ids is None:
+            ids = self.encode(word)
+        if len(self) >= MEMORY_WORDS // 2:
+            # Words that are still in use come back from here, so rare ones do not displace them.
+            self.older = {**self}
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer, remembering the ids of repeated words.
 
@@ -110,12 +128,15 @@ class TextEncoder:
     go through the tokenizer whole.
     """
 
-    #: How the tokenizer splits texts, and the characters for which this pattern surely agrees with it.
-    PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    #: The usual characters, those of them that are letters and numbers, and how the tokenizer splits texts of them.
     USUAL = re.compile(r"[\t\n\r\x20-\x7e\xa1-\u024f]*")
+    LETTERS, NUMBERS = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"0-9\xb2\xb3\xb9\xbc-\xbe"
+    PARTS = re.compile(
+        rf" ?[{LETTERS}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{NUMBERS}]+| ?[^\s{LETTERS}{NUMBERS}]+|\s+(?!\S)|\s+")
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.by_bytes = isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None
         self.special = re.compile("|".join(
             re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
@@ -123,21 +144,18 @@ class TextEncoder:
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         self.names = {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
-        self.words: dict[str, bytes] = {}
+        self.words = WordMemory(self.encode_word)
+
+    def encode_word(self, word: str) -> bytes:
+        """The ids of one part of a text."""
+        named = word.encode().decode("latin-1").translate(self.names)
+        return array("I", [t.id for t in self.model.tokenize(named)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if not self.by_bytes or not self.USUAL.fullmatch(text) or self.special.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        parts = self.PARTS.findall(text)
-        new = [p for p in {*parts} if p not in self.words]
-        if len(self.words) + len(new) > MEMORY_WORDS:
-            self.words, new = {}, [*{*parts}]
-        model = self.tokenizer.model
-        for word in new:
-            named = word.encode().decode("latin-1").translate(self.names)
-            self.words[word] = array("I", [t.id for t in model.tokenize(named)]).tobytes()
-        return b"".join(map(self.words.__getitem__, parts))
+        return b"".join(map(self.words.__getitem__, self.PARTS.findall(text)))
 
 
 @lru_cache(maxsize=1)

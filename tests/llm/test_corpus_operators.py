@@ -114,6 +114,30 @@ def test_token_files_round_trip(spark, docs, rows, scratch):
     assert names == sorted(names)
 
 
+def test_text_encoder_agrees_with_the_tokenizer():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, plain, draw = token_files.TextEncoder(file), Tokenizer.from_file(file), random.Random(8)
+    signs = [*"\t\n\r", *map(chr, range(32, 127)), *map(chr, range(161, 592))]
+    texts = ["".join(draw.choices(signs + [" ", "\n", "'", "s", "re"] * 40, k=300)) for _ in range(300)]
+    for text in [*texts, "".join(signs), " ".join(signs), "it's  we'll\n \n they'd ", "\x0b\x85\u3000 x", "<|endoftext|> a"]:
+        assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_rare_words_do_not_displace_frequent_ones(monkeypatch):
+    monkeypatch.setattr(token_files, "MEMORY_WORDS", 20)
+    encoded = Counter()
+
+    def encode(word):
+        encoded[word] += 1
+        return word.encode()
+
+    memory = token_files.WordMemory(encode)
+    for n in range(500):
+        assert (memory["the"], memory[f"rare{n}"]) == (b"the", b"rare%d" % n)
+        assert len(memory) + len(memory.older) <= 20
+    assert encoded["the"] == 1
+
+
 def test_archives_round_trip(spark, scratch):
     # Invented payloads; one holds a complete record of its own.
     inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
