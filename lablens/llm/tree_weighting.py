@@ -335,19 +335,49 @@ def _slots(runs: np.ndarray) -> np.ndarray:
     return (runs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
 
 
-def _frequent(rows: DataFrame, most: int) -> pa.Table:
-    return rows.where(F.col("n") >= least_count(rows, most)).toArrow()
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``wanted`` keys are among the sorted ``keys``, and their values (0 for the others)."""
+    if not len(keys):
+        return np.zeros(len(wanted), bool), np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    hit = keys[at] == wanted
+    return hit, np.where(hit, values[at], 0)
 
 
-def _slot_table(frequent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Runs and their values by slot; the most frequent of those that share a slot has it."""
-    order = np.argsort(frequent.column("n").to_numpy(), kind="stable")
-    runs = frequent.column("key").to_numpy()[order]
-    keys, values, at = np.full(1 << SLOT_BITS, -1, np.int64), np.zeros(1 << SLOT_BITS), _slots(runs)
-    keys[at] = runs
-    kept = keys[at] == runs
-    values[at[kept]] = frequent.column("value").to_numpy()[order][kept]
-    return keys, values
+class FrequentRuns:
+    """Frequent runs and their values in memory, most of them in a table by slot.
+
+    The most frequent of the runs that share a slot has it; the others are in a sorted list.
+    """
+
+    def __init__(self, runs: np.ndarray, counts: np.ndarray, values: np.ndarray) -> None:
+        order = np.argsort(counts, kind="stable")
+        runs, values = runs[order], values[order]
+        owner, at = np.full(1 << SLOT_BITS, -1, np.int64), _slots(runs)
+        owner[at] = np.arange(len(runs))
+        placed = owner[at] == np.arange(len(runs))
+        others = np.flatnonzero(~placed)
+        others = others[np.argsort(runs[others])]
+        self.__setstate__((runs[placed], values[placed], runs[others], values[others]))
+
+    def __getstate__(self) -> tuple[np.ndarray, ...]:
+        # Without the empty slots, which would be half of what every executor stores.
+        used = self.keys >= 0
+        return self.keys[used], self.values[used], self.other_keys, self.other_values
+
+    def __setstate__(self, state: tuple[np.ndarray, ...]) -> None:
+        runs, values, self.other_keys, self.other_values = state
+        self.keys, self.values = np.full(1 << SLOT_BITS, -1, np.int64), np.zeros(1 << SLOT_BITS)
+        self.keys[_slots(runs)], self.values[_slots(runs)] = runs, values
+
+    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which runs are held, and their values (0 for the others)."""
+        slot = _slots(runs)
+        hit = self.keys[slot] == runs
+        found = np.where(hit, self.values[slot], 0)
+        missed = np.flatnonzero(~hit)
+        hit[missed], found[missed] = _find(self.other_keys, self.other_values, runs[missed])
+        return hit, found
 
 
 def score_texts(docs: DataFrame, learn: Column, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -364,29 +394,29 @@ def score_texts(docs: DataFrame, learn: Column, text_col: str = "text", keep: li
     total, distinct = counted.where("key < 0 and n > 0").select(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     runs = reuse(score_runs(counted.where("key >= 0")), "run-scores")
     words = counted.where("key < 0").withColumn("value", F.log10(F.col("n") + 1.0))
-    frequent = _frequent(words, FREQUENT_WORDS).sort_by("key")
+    least_word, least_run = least_count(words, FREQUENT_WORDS), least_count(runs, FREQUENT_RUNS)
+    frequent = words.where(F.col("n") >= least_word).toArrow().sort_by("key")
+    frequent_runs = runs.where(F.col("n") >= least_run).toArrow()
     held = docs.sparkSession.sparkContext.broadcast((
-        frequent.column("key").to_numpy(), frequent.column("value").to_numpy(), *_slot_table(_frequent(runs, FREQUENT_RUNS))))
+        frequent.column("key").to_numpy(), frequent.column("value").to_numpy(),
+        FrequentRuns(*(frequent_runs.column(c).to_numpy() for c in ("key", "n", "value")))))
 
     def rare(keys: np.ndarray, hit: np.ndarray, first: np.ndarray) -> pa.Array:
         ends = np.append(np.cumsum(~hit) - ~hit, np.sum(~hit))[np.append(first, len(hit))]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[~hit]))
 
     def look_up(texts: list[bytes]) -> list[pa.Array]:
-        word_keys, gains, run_keys, scores = held.value
+        word_keys, gains, held_runs = held.value
         made = []
         for part in _parts(texts):
             lengths = np.array([len(tokens) for tokens in part], np.int64)
             first, word = np.cumsum(lengths) - lengths, _word_keys(chain.from_iterable(part))
-            at = np.minimum(np.searchsorted(word_keys, word), max(0, len(word_keys) - 1))
-            hit = word_keys[at] == word if len(word_keys) else np.zeros(len(word), bool)
-            gain = np.where(hit, gains[at], 0) if len(word_keys) else np.zeros(len(word))
+            hit, gain = _find(word_keys, gains, word)
             run, begin = _runs(part)
-            slot = _slots(run)
-            held_run = run_keys[slot] == run
+            held_run, likely = held_runs.find(run)
             made.append([
                 pa.array(lengths), pa.array(np.add.reduceat(hit.astype(np.int64), first)), pa.array(np.add.reduceat(gain, first)),
-                pa.array(np.add.reduceat(np.where(held_run, scores[slot], 0), begin)),
+                pa.array(np.add.reduceat(likely, begin)),
                 rare(word, hit, first), rare(run, held_run, begin)])
         return [pa.concat_arrays(column) for column in zip(*made)]
 
@@ -396,7 +426,7 @@ def score_texts(docs: DataFrame, learn: Column, text_col: str = "text", keep: li
                             "rare_runs array<long>", look_up), "frequent-scores")
     is_word = F.col("key") < 0
     rest = found.select("number", F.explode(F.concat("rare_words", "rare_runs")).alias("key")).join(
-        words.unionByName(runs), "key").groupBy("number").agg(
+        words.where(F.col("n") < least_word).unionByName(runs.where(F.col("n") < least_run)), "key").groupBy("number").agg(
         F.count(F.when(is_word & (F.col("n") > 0), 1)).alias("more_known"),
         F.sum(F.when(is_word, F.col("value"))).alias("more_gain"),
         F.sum(F.when(~is_word, F.col("value"))).alias("more_likely"))

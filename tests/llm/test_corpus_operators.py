@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import math
 import os
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -263,6 +264,28 @@ def test_likelihood_learns_from_every_run(spark):
     assert np.allclose([got[i] for i in range(len(texts))], np.add.reduceat(likely, first), rtol=1e-9)
 
 
+def test_frequent_runs_that_share_a_slot_are_held(monkeypatch):
+    monkeypatch.setattr(tree_weighting, "SLOT_BITS", 6)
+    runs, draw = np.arange(0, 3000, 3), np.random.default_rng(3)
+    values = draw.random(len(runs))
+    held = tree_weighting.FrequentRuns(runs, draw.integers(1, 9, len(runs)), values)
+    for table in (held, pickle.loads(pickle.dumps(held))):
+        hit, found = table.find(np.arange(3000))
+        assert (hit == (np.arange(3000) % 3 == 0)).all() and (found[hit] == values).all() and not found[~hit].any()
+
+
+def test_likelihood_does_not_depend_on_what_is_held(spark, docs, monkeypatch):
+    def scores():
+        found = tree_weighting.score_texts(docs, F.col("doc_id") % 3 != 0, keep=["doc_id"]).collect()
+        return np.array(sorted((-1 if r.doc_id is None else r.doc_id, *r[1:]) for r in found))
+
+    every = scores()
+    for most in (0, 30):
+        monkeypatch.setattr(tree_weighting, "FREQUENT_WORDS", most)
+        monkeypatch.setattr(tree_weighting, "FREQUENT_RUNS", 10 * most)
+        assert np.allclose(scores(), every, rtol=1e-9)
+
+
 def test_likelihood_depends_on_word_order(spark):
     texts = ["red fox blue owl"] * 20 + ["blue fox red owl"]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
