@@ -73,15 +73,20 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     nodes to shared keys (columns ``node``, ``key``): two nodes are
     connected when they share a key. The graph is kept in this bipartite
     form, so a key shared by a huge number of nodes costs one row per node,
-    never one row per pair. Each round takes the smallest label per key (a
+    never one row per pair. Keys that only one row has link nothing and are
+    left out first, and so are nodes without a shared key, so the rounds cost
+    as much as there are links. Each round takes the smallest label per key (a
     partially aggregated group-by, so a hot key is reduced on every map
     task), gives each node the smallest label of its keys, then shortcuts
     every label to its own label's label. Stops when no label changes.
     Returns ``node`` and ``component``.
     """
-    links = memberships.where(F.col("key").isNotNull()).select("node", "key").distinct()
-    links = cut_lineage(links)
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")).distinct())
+    known = memberships.where(F.col("key").isNotNull()).select("node", "key")
+    shared = reuse(known.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+    # Dealt out by both columns, so that the rows of a hot key do not stay in one task.
+    links = cut_lineage(known.join(shared, "key", "left_semi").select("node", "key").repartition("node", "key").distinct())
+    labels = cut_lineage(nodes.join(reuse(links.select("node").distinct(), "linked-nodes"), "node", "left_semi").select(
+        "node", F.col("node").alias("label")).distinct())
     while True:
         # Each side of a join on a possibly hot key is a stored table: a side that
         # is an aggregate on that key would keep one task for all its rows.
@@ -97,7 +102,8 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
         labels = stepped.select("node", "label")
         if stepped.where("changed").isEmpty():
             break
-    return labels.select("node", F.col("label").alias("component"))
+    return nodes.select("node").distinct().join(labels, "node", "left").select(
+        "node", F.coalesce("label", "node").alias("component"))
 
 
 def nodes_on_cycles(links: DataFrame) -> DataFrame:

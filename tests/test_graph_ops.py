@@ -3,9 +3,11 @@
 import itertools
 import random
 
+from lablens.operators import graph
 from lablens.operators.graph import chain_roots, connected_components
 from lablens.operators.pairs import one_off_pairs
 from lablens.plans.graphs import lot_lineage_root
+from lablens.session import cut_lineage
 
 
 def _walk(parents, start):
@@ -96,3 +98,19 @@ def test_one_off_pairs_matches_brute_force(spark):
     got = [tuple(r) for r in one_off_pairs(df, "id", "seq").collect()]
     assert len(got) == len(set(got))
     assert set(got) == want
+
+
+def test_keys_of_one_node_take_no_part_in_the_rounds(spark, monkeypatch):
+    """Only the two nodes that share a key are stored and followed, out of 300 with 5 keys each."""
+    stored = []
+
+    def spy(df):
+        stored.append(cut_lineage(df))
+        return stored[-1]
+
+    monkeypatch.setattr(graph, "cut_lineage", spy)
+    nodes = spark.createDataFrame([(n,) for n in [*range(300), None]], "node long")
+    keys = [(n, f"{n}:{k}") for n in range(300) for k in range(5)] + [(7, "both"), (250, "both"), (9, None), (11, None), (900, "1:1")]
+    got = {r.node: r.component for r in connected_components(nodes, spark.createDataFrame(keys, "node long, key string")).collect()}
+    assert got == {n: n for n in range(300)} | {None: None, 250: 7}
+    assert sum(df.count() for df in stored) <= 10
